@@ -34,6 +34,8 @@ def _norm(v, digits: int):
         return round(v, digits)
     if isinstance(v, Decimal):
         return round(float(v), digits)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
