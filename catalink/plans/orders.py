@@ -113,7 +113,7 @@ def orders_by_master_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDERS_BY_MASTER_MONTH_SQL = "WITH " + RESOLVED_LINES_CTE.format(
     orders="(SELECT DISTINCT * FROM order_lines)") + """
-SELECT master_code, CAST(year(ordered_at) * 100 + month(ordered_at) AS INTEGER) AS month,
+SELECT master_code, CAST(year(timezone('UTC', ordered_at)) * 100 + month(timezone('UTC', ordered_at)) AS INTEGER) AS month,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS qty, count(*) AS n_lines,
        count(DISTINCT order_id) AS n_orders, count(DISTINCT source) AS n_dealers
 FROM lines WHERE reason = 'resolved' GROUP BY 1, 2
