@@ -119,6 +119,9 @@ def tile_candidates(
     """
     spark = items.sparkSession
     cols = _vector_cols(kind)
+    # Fresh column identities, so both sides may come from the same table (a self-join).
+    items = items.select(*[F.col(c).alias(c) for c in ["iid", "grp", "norm", *cols]])
+    queries = queries.select(*[F.col(c).alias(c) for c in ["qid", "grp", "norm", *cols]])
     gi = items.groupBy("grp").agg(F.count(F.lit(1)).alias("ni"))
     gq = queries.groupBy("grp").agg(F.count(F.lit(1)).alias("nq"))
     groups = gi.join(gq, "grp")

@@ -12,15 +12,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that write tables, cut lineage or keep streaming checkpoints put them
-    under this folder, because on a cluster every executor must reach it.
+    under this folder, because on a cluster every executor must reach it. A
+    local session without the setting gets a fresh temporary folder; a cluster
+    session without it is an error, since a machine-local folder would not be
+    shared.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every executor can reach")
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="catalink-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
     return str(base).rstrip("/")
 
 
