@@ -243,3 +243,39 @@ SELECT CAST(3 - (grouping(category) + grouping(company) + grouping(brand)) AS IN
        category, company, brand, count(*) AS n_items, count(DISTINCT brand) AS n_brands
 FROM master_items GROUP BY ROLLUP (category, company, brand)
 """
+
+
+def near_duplicates(master: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Pairs of master codes (``code_a < code_b``) whose descriptions score at least ``threshold``."""
+    from ..functions.encoder import with_sparse_vector
+    from ..operators.knn import similar_pairs
+
+    texts = spread(master.select(F.col("itemcode").alias("iid"), F.lit(0).alias("grp"), "itemdesc"))
+    pairs = similar_pairs(with_sparse_vector(texts, "itemdesc").drop("itemdesc"), threshold)
+    sizes = master.select("itemcode", F.upper(F.trim(F.col("pack_size"))).alias("_ps"))
+    a = sizes.select(F.col("itemcode").alias("qid"), F.col("_ps").alias("_a"))
+    b = sizes.select(F.col("itemcode").alias("iid"), F.col("_ps").alias("_b"))
+    return pairs.join(a, "qid").join(b, "iid").select(
+        F.col("qid").alias("code_a"), F.col("iid").alias("code_b"), "score",
+        F.coalesce(F.col("_a") == F.col("_b"), F.lit(False)).alias("same_size"))
+
+
+def near_duplicate_master(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
+    """Pairs of master products whose descriptions are nearly identical."""
+    return near_duplicates(read_table(spark, data_dir, "master_items"), threshold)
+
+
+def _near_duplicate_sql() -> str:
+    from ..functions.oracle_sql import cosine_ctes, trigram_ctes
+
+    return ("WITH " + trigram_ctes("a", "master_items", "itemcode", "itemdesc") + ","
+            + cosine_ctes("scores", "a", "a") + """
+SELECT s.qid AS code_a, s.iid AS code_b, s.score,
+       coalesce(upper(trim(x.pack_size)) = upper(trim(y.pack_size)), FALSE) AS same_size
+FROM scores s JOIN a_norms na ON na.id = s.qid JOIN a_norms nb ON nb.id = s.iid
+JOIN master_items x ON x.itemcode = s.qid JOIN master_items y ON y.itemcode = s.iid
+WHERE s.qid < s.iid AND s.score >= 0.95 AND na.norm > 0 AND nb.norm > 0
+""")
+
+
+NEAR_DUPLICATE_MASTER_SQL = _near_duplicate_sql()
