@@ -42,3 +42,13 @@ def test_approx_quantiles_are_real_prices_near_the_rank(spark, root):
             lo, hi = vals.index(v), n - 1 - vals[::-1].index(v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_match_classifier_held_out_accuracy(spark, root):
+    from catalink.plans.classifier import learn_match_classifier
+
+    rows = learn_match_classifier(spark, f"{root}/sf0.01").collect()
+    held = [r for r in rows if r.held_out]
+    assert held and all(0.0 <= r.p_same <= 1.0 for r in rows)
+    accuracy = sum((r.p_same >= 0.5) == (r.label == 1) for r in held) / len(held)
+    assert accuracy >= 0.85
