@@ -151,6 +151,8 @@ def tile_candidates(
         .select("grp", "tile", "block", "qid", "norm", *cols)
     )
     scorer = _tile_scorer(k, kind, width, exclude_self)
+    n = tile_partitions(spark)
+    it, qt = it.repartition(n, "grp", "tile", "block"), qt.repartition(n, "grp", "tile", "block")
     return (
         it.groupBy("grp", "tile", "block")
         .cogroup(qt.groupBy("grp", "tile", "block"))
@@ -158,6 +160,16 @@ def tile_candidates(
     )
 
 
+def tile_partitions(spark) -> int:
+    """Partitions for the tile shuffle, fixed so adaptive execution does not merge tiles into one task.
+
+    Tile rows are few bytes but much compute, so size-based coalescing would
+    serialise the matrix products.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 2 * default_parallelism(spark))
+
+
 def top_k(candidates: DataFrame, k: int) -> DataFrame:
     """Final ``(qid, rank, iid, score)``: best ``k`` per query over all tiles."""
     w = Window.partitionBy("qid").orderBy(rank_key(F.col("score")).desc(), F.col("iid").asc())
@@ -253,5 +265,7 @@ def similar_pairs(
           .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
           .select("grp", "tile", "block", "qid", "norm", *cols))
     scorer = _pair_scorer(min_score, kind, width, ordered=True)
+    n = tile_partitions(vectors.sparkSession)
+    it, qt = it.repartition(n, "grp", "tile", "block"), qt.repartition(n, "grp", "tile", "block")
     return (it.groupBy("grp", "tile", "block").cogroup(qt.groupBy("grp", "tile", "block"))
             .applyInArrow(lambda left, right: scorer(left, right), CANDIDATE_SCHEMA))
