@@ -114,15 +114,35 @@ def approx_heavy_codes(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     return counts.orderBy(F.col("est_count").desc(), "source", "code").limit(n)
 
 
+def sessions(mov: DataFrame, keys: list[str], gap_days: int = 7) -> DataFrame:
+    """Activity sessions per key: a gap of more than ``gap_days`` between movements starts a new one.
+
+    Two movements of one UTC day are less than a day apart, so they always
+    share a session; sessions are therefore cut on per-day summaries (first
+    and last time, count, net quantity), which keeps each key's window to one
+    row per day however many movements the key has.
+    """
+    gap = gap_days * MICROS_PER_DAY
+    daily = mov.groupBy(*keys, utc_day(F.col("ts")).alias("day")).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_net"))
+    w = Window.partitionBy(*keys).orderBy("day")
+    prev_last = F.lag("_last").over(w)
+    starts = F.when(prev_last.isNull() | ((F.unix_micros(F.col("_first")) - F.unix_micros(prev_last)) > gap), 1) \
+        .otherwise(0)
+    marked = daily.withColumn("_start", starts)
+    numbered = marked.withColumn(
+        "_sid", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_sid").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+        F.sum("_n").cast("bigint").alias("n"), F.sum("_net").cast("bigint").alias("net")).drop("_sid")
+
+
 def movement_sessions(spark: SparkSession, data_dir: str, gap_days: int = 7) -> DataFrame:
     """Activity sessions per dealer code, split where two movements are more than ``gap_days`` apart."""
     mov = unique_movements(read_table(spark, data_dir, "movements")).where(F.col("code").isNotNull())
-    # A session window ends one gap after its last event and is open at the end;
-    # one extra microsecond makes a gap of exactly ``gap_days`` stay in the session.
-    gap = f"{gap_days} days 1 microsecond"
-    s = mov.groupBy("source", "code", F.session_window("ts", gap).alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("quantity").cast("bigint").alias("net"), F.max("ts").alias("session_end"))
-    return s.select("source", "code", F.col("w.start").alias("session_start"), "session_end", "n", "net")
+    return sessions(mov, ["source", "code"], gap_days).select(
+        "source", "code", "session_start", "session_end", "n", "net")
 
 
 MOVEMENT_SESSIONS_SQL = f"""
