@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import MICROS_PER_DAY, month_end_micros, month_from_index, month_index, utc_day, utc_month
+from ..functions.time import MICROS_PER_DAY, month_from_index, month_index, utc_day, utc_month
 from ..sources.tables import read_table
 from .mapping import CURRENT_MAP_CTE
 from .orders import code_key, resolvable_mapping, resolve_codes
