@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_DAY, month_from_index, month_index, utc_day, utc_month
 from ..sources.tables import read_table
-from .mapping import CURRENT_MAP_CTE
+from .mapping import CURRENT_MAP_CTE, mapping_history
 from .orders import code_key, resolvable_mapping, resolve_codes
 
 LAST_MONTH = 202412
@@ -230,6 +230,98 @@ FROM d
 """
 
 
+def key_versions(code_map: DataFrame) -> DataFrame:
+    """Mapping versions per (source, comparable code): ``_key``, ``_from``, ``_to`` (microseconds), ``_master``.
+
+    Codes are compared trimmed and upper-cased, as on movements and orders;
+    ``_master`` is set only for a version whose decision is ``matched``.
+    """
+    keyed = code_map.withColumn("source_code", code_key(F.col("source_code"))).where(
+        F.col("source_code").isNotNull())
+    hist = mapping_history(keyed)
+    return hist.select(
+        "source", F.col("source_code").alias("_key"),
+        F.unix_micros("valid_from").alias("_from"), F.unix_micros("valid_to").alias("_to"),
+        F.when(F.col("status") == "matched", F.col("master_code")).alias("_master"),
+    )
+
+
+def _join_version(rows: DataFrame, versions: DataFrame, at: F.Column) -> DataFrame:
+    """Add ``_master`` of the version of each row's (source, _key) valid at instant ``at`` (microseconds).
+
+    The range test is part of the join condition, so a row that no version
+    covers (before the first one, or an unknown code) is kept with a null.
+    """
+    v = versions.select(F.col("source").alias("_vsource"), F.col("_key").alias("_vkey"), "_from", "_to", "_master")
+    cond = ((rows["source"] == v["_vsource"]) & (rows["_key"] == v["_vkey"]) & (v["_from"] <= at)
+            & (v["_to"].isNull() | (at < v["_to"])))
+    return rows.join(v, cond, "left").drop("_vsource", "_vkey", "_from", "_to")
+
+
+def resolve_as_of_daily(movements: DataFrame, code_map: DataFrame) -> DataFrame:
+    """Daily ``qty_in`` and ``qty_out`` per (source, master_code), each movement resolved by the version valid at its time.
+
+    Raw movements are shuffled once, by (source, code, day), so a hot code is
+    spread over its days. A day on which none of the code's versions starts is
+    covered by one version, the one valid at the day's start, so its movements
+    are summed into one row before they meet the versions; only movements of
+    days holding a version start are resolved at their own time.
+    """
+    versions = key_versions(code_map)
+    q = F.col("quantity")
+    mov = movements.select(
+        "movement_id", "source", code_key(F.col("source_code")).alias("_key"), "ts", "quantity",
+        utc_day(F.col("ts")).alias("day"))
+    # Copies of a movement are equal rows, so they share source, code and day.
+    unique = mov.repartition("source", "_key", "day").dropDuplicates(["source", "_key", "day", "movement_id"])
+    starts = versions.select("source", "_key", utc_day(F.timestamp_micros("_from")).alias("day"),
+                             F.lit(True).alias("_edge")).dropDuplicates(["source", "_key", "day"])
+    marked = unique.join(starts, ["source", "_key", "day"], "left")
+    at = F.when(F.col("_edge"), F.unix_micros("ts")).otherwise(
+        F.unix_date("day").cast("bigint") * F.lit(MICROS_PER_DAY))
+    summed = marked.groupBy("source", "_key", "day", at.alias("_at")).agg(
+        F.sum(_in(q)).alias("qty_in"), F.sum(_out(q)).alias("qty_out"))
+    resolved = _join_version(summed, versions, summed["_at"])
+    return resolved.groupBy("source", F.col("_master").alias("master_code"), "day").agg(
+        F.sum("qty_in").cast("bigint").alias("qty_in"), F.sum("qty_out").cast("bigint").alias("qty_out"))
+
+
+def trace_as_of(movements: DataFrame, code_map: DataFrame) -> DataFrame:
+    daily = resolve_as_of_daily(movements, code_map).withColumn("delta", F.col("qty_in") - F.col("qty_out"))
+    return daily_running_stock(daily, ["source", "master_code"]).select(
+        "source", "master_code", "day", "qty_in", "qty_out", "stock")
+
+
+def movement_trace_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily quantity in and out and running stock per master product and dealer, each movement
+    resolved through the mapping version valid at its event time rather than the current one."""
+    return trace_as_of(read_table(spark, data_dir, "movements"), read_table(spark, data_dir, "code_map"))
+
+
+MOVEMENT_TRACE_AS_OF_SQL = f"""
+WITH {_MOV_SQL},
+cm AS (SELECT DISTINCT source, upper(trim(source_code)) AS k, master_code, score, status, changed_at
+       FROM code_map WHERE source_code IS NOT NULL AND trim(source_code) <> ''),
+v0 AS (SELECT source, k, changed_at, count(*) AS n, min(master_code) AS master_code, min(status) AS status
+       FROM cm GROUP BY 1, 2, 3),
+v AS (SELECT source, k, changed_at AS vf, lead(changed_at) OVER (PARTITION BY source, k ORDER BY changed_at) AS vt,
+             CASE WHEN n = 1 AND status = 'matched' THEN master_code END AS m
+      FROM v0),
+rm AS (SELECT mv.*, v.m AS master_code
+       FROM mv LEFT JOIN v ON v.source = mv.source AND v.k = mv.code AND v.vf <= mv.ts AND (v.vt IS NULL OR mv.ts < v.vt)),
+d AS (
+  SELECT source, master_code, day,
+         CAST(sum(CASE WHEN quantity > 0 THEN quantity ELSE 0 END) AS BIGINT) AS qty_in,
+         CAST(sum(CASE WHEN quantity < 0 THEN -quantity ELSE 0 END) AS BIGINT) AS qty_out
+  FROM rm GROUP BY 1, 2, 3
+)
+SELECT source, master_code, day, qty_in, qty_out,
+       CAST(sum(qty_in - qty_out) OVER (PARTITION BY source, master_code ORDER BY day ROWS UNBOUNDED PRECEDING) AS BIGINT)
+         AS stock
+FROM d
+"""
+
+
 def monthly_snapshot(movements: DataFrame, code_map: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:
     res = resolved_movements(movements, code_map)
     monthly = res.groupBy("source", "master_code", utc_month(F.col("ts")).alias("month")).agg(
