@@ -53,6 +53,12 @@ def complete_versions(spark: SparkSession, table: str) -> list[int]:
     return _versions(spark, table)[1]
 
 
+def next_version(spark: SparkSession, table: str) -> int:
+    """The number a new version of ``table`` takes: one above every folder, finished or not."""
+    every, _ = _versions(spark, table)
+    return (every[-1] + 1) if every else 1
+
+
 def version_path(table: str, version: int) -> str:
     return f"{table}/v={version:08d}"
 
@@ -143,8 +149,8 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, *, width: int, m
     nothing.
     """
     ensure_meta(spark, table, width, metric, encoder)
-    every, done = _versions(spark, table)
-    version = (every[-1] + 1) if every else 1
+    done = complete_versions(spark, table)
+    version = next_version(spark, table)
     valid, bad = split_updates(updates, width)
     current, conflicts = read_version(spark, table, done[-1]) if done else (None, None)
     records, conflict_out = merge_records(current, conflicts, valid)
