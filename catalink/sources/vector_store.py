@@ -6,6 +6,7 @@ Layout of a table folder::
     <table>/v=00000001/records/namespace=desc/part-*.parquet
     <table>/v=00000001/_conflicts/ ids left out because differing rows tie on seq
     <table>/v=00000001/_quarantine/ rejected updates with a reason
+    <table>/v=00000001/_staged/    the updates as given, only while the version is written
 
 Every upsert writes a complete new version and never rewrites or removes an
 older one, so a failed write leaves the previous version intact; readers take
@@ -109,18 +110,18 @@ def merge_records(current: DataFrame | None, conflicts: DataFrame | None, update
             F.lit(None).cast(rec_type["embedding"].dataType).alias("embedding"),
             F.lit(None).cast(rec_type["metadata"].dataType).alias("metadata"),
             "seq", F.lit(True).alias("_marker")))
-    cand = cand.dropDuplicates()
-    newest = cand.groupBy("namespace", "id").agg(F.max("seq").alias("_top")).select(
-        F.col("namespace").alias("_ns"), F.col("id").alias("_id"), "_top")
-    at_top = cand.join(newest, (F.col("namespace") == F.col("_ns")) & (F.col("id") == F.col("_id"))
-                       & (F.col("seq") == F.col("_top")), "inner").select(*cols, "_marker")
-    per_id = at_top.groupBy("namespace", "id", "seq").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("_marker").alias("_has_marker"),
-        F.first(F.struct("embedding", "metadata")).alias("_r"))
-    winner = (F.col("_n") == 1) & ~F.col("_has_marker")
-    records = per_id.where(winner).select("namespace", "id", F.col("_r.embedding").alias("embedding"),
-                                          F.col("_r.metadata").alias("metadata"), "seq")
-    conflict_out = per_id.where(~winner).select("namespace", "id", "seq")
+    # One aggregation per id, exact and without hashing vectors: ``hi`` is the greatest
+    # (seq, marker, record) and ``lo`` the smallest record among rows of the highest seq.
+    # The rows at the highest seq are all one record exactly when the two records agree,
+    # and a conflict marker there sorts above any record, so it is seen in ``hi``.
+    per_id = cand.groupBy("namespace", "id").agg(
+        F.max(F.struct("seq", "_marker", "embedding", "metadata")).alias("_hi"),
+        F.min(F.struct((-F.col("seq")).alias("_neg"), "embedding", "metadata")).alias("_lo"))
+    winner = (~F.col("_hi._marker") & (F.col("_hi.embedding") == F.col("_lo.embedding"))
+              & F.col("_hi.metadata").eqNullSafe(F.col("_lo.metadata")))
+    records = per_id.where(winner).select("namespace", "id", F.col("_hi.embedding").alias("embedding"),
+                                          F.col("_hi.metadata").alias("metadata"), F.col("_hi.seq").alias("seq"))
+    conflict_out = per_id.where(~winner).select("namespace", "id", F.col("_hi.seq").alias("seq"))
     return records, conflict_out
 
 
@@ -151,10 +152,14 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, *, width: int, m
     ensure_meta(spark, table, width, metric, encoder)
     done = complete_versions(spark, table)
     version = next_version(spark, table)
-    valid, bad = split_updates(updates, width)
+    out = version_path(table, version)
+    # The updates are often an embedding job; staging them once keeps the quarantine write
+    # and both merge branches from running it again, and cuts the lineage there.
+    staged_path = f"{out}/_staged"
+    updates.select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(staged_path)
+    valid, bad = split_updates(spark.read.parquet(staged_path), width)
     current, conflicts = read_version(spark, table, done[-1]) if done else (None, None)
     records, conflict_out = merge_records(current, conflicts, valid)
-    out = version_path(table, version)
     bad.write.mode("errorifexists").parquet(f"{out}/_quarantine")
     # Records and conflicts come from one merge; keep it for both writes.
     # A lost cached block is recomputed from the lineage, so this is only a cache.
@@ -168,9 +173,16 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, *, width: int, m
             .write.mode("errorifexists").partitionBy("namespace").parquet(f"{out}/records")
     finally:
         merged.unpersist()
+    _remove(spark, staged_path)
     return version
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this module wrote in the same call."""
+    jvm, p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_records(spark: SparkSession, table: str, namespace: str | None = None,
                  version: int | None = None) -> DataFrame:
     """The current records of ``table`` (one namespace, or all), pruned by the namespace partition."""
