@@ -2,8 +2,10 @@
 
 Every node starts with its own id as label; each round a node takes the
 smallest label among itself and its neighbours, through one join and one
-grouped minimum. Rounds repeat until no label changes, which takes as many
-rounds as the longest shortest path in a component. Each round's labels are
+grouped minimum, and then the label of its label (pointer jumping), which
+halves the distance to the component's smallest node. Rounds repeat until no
+label changes, which takes about log2 of a component's diameter rounds
+rather than the diameter itself. Each round's labels are
 checkpointed to the session's shared checkpoint folder, so lineage stays
 short and a lost executor costs only the current round.
 """
@@ -33,7 +35,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        # A label is a node of the same component, so its own label is a valid, smaller-or-equal choice.
+        parent = spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
+        new = spread.join(parent, spread["label"] == parent["_p"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new
