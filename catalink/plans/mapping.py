@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.latest import latest_rows
+from ..operators.neighbours import with_neighbour
 from ..sources.tables import read_table
 
 CODE_KEY = ["source", "source_code"]
@@ -89,12 +90,14 @@ def mapping_history(code_map: DataFrame) -> DataFrame:
     rows = code_map.dropDuplicates()
     versions = rows.groupBy(*CODE_KEY, "changed_at").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct("master_code", "status")).alias("_v"))
-    w = Window.partitionBy(*CODE_KEY).orderBy("changed_at")
+    # The next change time per code, ordered within time buckets so a code
+    # with a very long history is not sorted in one task.
+    linked = with_neighbour(versions, CODE_KEY, "changed_at", [], "next", "_next")
     conflict = F.col("_n") > 1
-    return versions.select(
+    return linked.select(
         *CODE_KEY,
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(w).alias("valid_to"),
+        F.col("_nextchanged_at").alias("valid_to"),
         F.when(conflict, F.lit(None).cast("string")).otherwise(F.col("_v.master_code")).alias("master_code"),
         F.when(conflict, F.lit("conflict")).otherwise(F.col("_v.status")).alias("status"),
     ).withColumn("is_current", F.col("valid_to").isNull())
@@ -198,10 +201,12 @@ def party_description_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "party_items").dropDuplicates()
     per_time = rows.groupBy(*CODE_KEY, "listed_at").agg(
         F.min(F.struct(F.col("itemdesc").isNull().alias("n"), F.col("itemdesc").alias("d"))).alias("_d"))
-    w = Window.partitionBy(*CODE_KEY).orderBy("listed_at")
-    seq = per_time.select(*CODE_KEY, "listed_at", F.col("_d.d").alias("new_desc"),
-                          F.lag(F.col("_d.d")).over(w).alias("old_desc"),
-                          F.lag("listed_at").over(w).alias("_prev"))
+    # Each listing time meets the one before it; ordering happens within time
+    # buckets, so a code listed very many times is spread over tasks.
+    per_time = per_time.select(*CODE_KEY, "listed_at", F.col("_d.d").alias("new_desc"))
+    seq = with_neighbour(per_time, CODE_KEY, "listed_at", ["new_desc"], "prev", "_prev").select(
+        *CODE_KEY, "listed_at", "new_desc", F.col("_prevnew_desc").alias("old_desc"),
+        F.col("_prevlisted_at").alias("_prev"))
     return seq.where(F.col("_prev").isNotNull() & ~F.col("old_desc").eqNullSafe(F.col("new_desc"))).select(
         *CODE_KEY, F.col("listed_at").alias("changed_at"), "old_desc", "new_desc")
 
