@@ -1,9 +1,9 @@
 """Stock movements of dealer codes: traces, snapshots, sessions, lateness and skew reports.
 
 Movements carry a ``movement_id``; redelivered copies are identical, so one
-row per id is kept. Running stock is always computed on daily (or monthly)
-sums, so a window partition holds at most one row per day of a code, never
-the code's raw movements.
+row per id is kept. Running stock is always computed on daily (or monthly,
+or hourly) sums, so a window partition holds at most one row per day or hour
+of a code, never the code's raw movements.
 """
 
 from __future__ import annotations
@@ -363,44 +363,61 @@ FROM grid g LEFT JOIN m ON m.source = g.source AND m.master_code IS NOT DISTINCT
 """
 
 
-def stock_before(orders: DataFrame, movements: DataFrame) -> DataFrame:
+def stock_before(orders: DataFrame, movements: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """As-of join: each order line with the stock of its code from movements strictly before it.
 
-    The running stock is kept per code and day; an order adds the day's
-    earlier movements through an equi-join on (source, code, day), so the
-    work per order is bounded by one day of one code's movements.
+    Orders and movements of a code meet in time buckets (an hour by default)
+    instead of being paired. Movements are summed per (code, bucket) with a
+    map-side partial aggregate, and a running sum over a code's non-empty
+    buckets gives the stock before each bucket. Inside a bucket, one ordered
+    pass over its movements and order lines adds the earlier movements of the
+    same bucket; at equal times order lines sort first, so only movements
+    strictly before an order count. The work is linear in the rows, and a code
+    with very many movements is spread over its buckets.
     """
-    mov = unique_movements(movements).where(F.col("code").isNotNull()).withColumn("day", utc_day(F.col("ts")))
     keys = ["source", "code"]
-    line_key = ["order_id", "line_no", "source", "source_code", "ordered_at"]
-    lines = orders.select(*line_key).distinct().withColumn("code", code_key(F.col("source_code"))).withColumn(
-        "day", utc_day(F.col("ordered_at")))
-    coded = lines.where(F.col("code").isNotNull())
-
-    day_sums = mov.groupBy(*keys, "day").agg(F.sum("quantity").alias("qty"), F.max("ts").alias("last_ts"))
-    order_days = coded.select(*keys, "day").distinct().select(
-        *keys, "day", F.lit(None).cast("bigint").alias("qty"), F.lit(None).cast("timestamp").alias("last_ts"))
-    days = day_sums.unionByName(order_days).groupBy(*keys, "day").agg(
-        F.sum("qty").alias("qty"), F.max("last_ts").alias("last_ts"))
-    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*keys, "day", F.coalesce(F.sum("qty").over(before), F.lit(0)).alias("before_qty"),
-                       F.max("last_ts").over(before).alias("before_ts"))
-
-    same = coded.alias("o").join(
-        mov.select(*keys, "day", F.col("ts").alias("m_ts"), F.col("quantity").alias("m_q")).alias("m"),
-        [F.col(f"o.{k}") == F.col(f"m.{k}") for k in [*keys, "day"]] + [F.col("m.m_ts") < F.col("o.ordered_at")],
-        "inner",
-    ).groupBy(*[F.col(f"o.{c}") for c in [*line_key, "code", "day"]]).agg(
-        F.sum("m_q").alias("same_qty"), F.max("m_ts").alias("same_ts"))
-
-    per_line = coded.join(days, [*keys, "day"], "left").join(same, [*line_key, "code", "day"], "left").select(
-        *[F.col(c).alias(f"_l{i}") for i, c in enumerate(line_key)],
-        (F.coalesce(F.col("before_qty"), F.lit(0)) + F.coalesce(F.col("same_qty"), F.lit(0))).cast("bigint")
+    line_cols = ["order_id", "line_no", "source_code", "ordered_at"]
+    width = F.lit(bucket_seconds * 1_000_000)
+    mov = unique_movements(movements).where(F.col("code").isNotNull()).select(
+        *keys, F.col("ts").alias("_t"), F.col("quantity").cast("bigint").alias("_q"),
+        F.floor(F.unix_micros("ts") / width).alias("_bucket"))
+    lines = orders.select(*line_cols, "source").withColumn("code", code_key(F.col("source_code")))
+    coded = lines.where(F.col("code").isNotNull()).withColumn(
+        "_bucket", F.floor(F.unix_micros("ordered_at") / width))
+
+    # Stock and last movement time before each bucket that holds an order.
+    sums = mov.groupBy(*keys, "_bucket").agg(F.sum("_q").alias("_q"), F.max("_t").alias("_t"))
+    order_buckets = coded.select(*keys, "_bucket").distinct().select(
+        *keys, "_bucket", F.lit(None).cast("bigint").alias("_q"), F.lit(None).cast("timestamp").alias("_t"))
+    buckets = sums.unionByName(order_buckets).groupBy(*keys, "_bucket").agg(
+        F.sum("_q").alias("_q"), F.max("_t").alias("_t"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = buckets.select(
+        *[F.col(k).alias(f"_p{k}") for k in keys], F.col("_bucket").alias("_pbucket"),
+        F.sum("_q").over(earlier).alias("_before_q"), F.max("_t").over(earlier).alias("_before_t"))
+
+    # One pass per (code, bucket): movements and order lines in time order.
+    events = mov.select(*keys, "_bucket", "_t", F.lit(1).alias("_kind"), "_q",
+                        *[F.lit(None).cast(orders.schema[c].dataType).alias(c) for c in line_cols]).unionByName(
+        coded.select(*keys, "_bucket", F.col("ordered_at").alias("_t"), F.lit(0).alias("_kind"),
+                     F.lit(None).cast("bigint").alias("_q"), *line_cols))
+    upto = Window.partitionBy(*keys, "_bucket").orderBy("_t", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    moved = F.when(F.col("_kind") == 1, F.col("_t"))
+    passed = events.select(
+        *keys, "_bucket", "_kind", *line_cols,
+        F.sum("_q").over(upto).alias("_same_q"), F.max(moved).over(upto).alias("_same_t")).where(
+        F.col("_kind") == 0)
+    cond = [F.col(k) == F.col(f"_p{k}") for k in keys] + [F.col("_bucket") == F.col("_pbucket")]
+    at = passed.join(prefix, cond, "left").select(
+        *line_cols, "source",
+        (F.coalesce(F.col("_before_q"), F.lit(0)) + F.coalesce(F.col("_same_q"), F.lit(0))).cast("bigint")
         .alias("stock_before"),
-        F.greatest(F.col("before_ts"), F.col("same_ts")).alias("last_move_ts"),
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"_l{i}")) for i, c in enumerate(line_key)]
-    return orders.join(per_line, cond, "left").select(
+        F.greatest(F.col("_before_t"), F.col("_same_t")).alias("last_move_ts"))
+    blank_lines = lines.where(F.col("code").isNull()).select(
+        *line_cols, "source", F.lit(None).cast("bigint").alias("stock_before"),
+        F.lit(None).cast("timestamp").alias("last_move_ts"))
+    return at.unionByName(blank_lines).select(
         "order_id", "line_no", "source", "source_code", "ordered_at", "stock_before", "last_move_ts")
 
 
