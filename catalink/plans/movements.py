@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_DAY, month_from_index, month_index, utc_day, utc_month
+from ..operators.asof import as_of_join
 from ..sources.tables import read_table
 from .mapping import CURRENT_MAP_CTE, mapping_history
 from .orders import code_key, resolvable_mapping, resolve_codes
@@ -246,18 +247,6 @@ def key_versions(code_map: DataFrame) -> DataFrame:
     )
 
 
-def _join_version(rows: DataFrame, versions: DataFrame, at: F.Column) -> DataFrame:
-    """Add ``_master`` of the version of each row's (source, _key) valid at instant ``at`` (microseconds).
-
-    The range test is part of the join condition, so a row that no version
-    covers (before the first one, or an unknown code) is kept with a null.
-    """
-    v = versions.select(F.col("source").alias("_vsource"), F.col("_key").alias("_vkey"), "_from", "_to", "_master")
-    cond = ((rows["source"] == v["_vsource"]) & (rows["_key"] == v["_vkey"]) & (v["_from"] <= at)
-            & (v["_to"].isNull() | (at < v["_to"])))
-    return rows.join(v, cond, "left").drop("_vsource", "_vkey", "_from", "_to")
-
-
 def resolve_as_of_daily(movements: DataFrame, code_map: DataFrame) -> DataFrame:
     """Daily ``qty_in`` and ``qty_out`` per (source, master_code), each movement resolved by the version valid at its time.
 
@@ -265,7 +254,9 @@ def resolve_as_of_daily(movements: DataFrame, code_map: DataFrame) -> DataFrame:
     spread over its days. A day on which none of the code's versions starts is
     covered by one version, the one valid at the day's start, so its movements
     are summed into one row before they meet the versions; only movements of
-    days holding a version start are resolved at their own time.
+    days holding a version start are resolved at their own time. Rows meet
+    versions through an as-of join over day buckets, never through a range
+    join that would pair every day of a code with every version of it.
     """
     versions = key_versions(code_map)
     q = F.col("quantity")
@@ -281,7 +272,7 @@ def resolve_as_of_daily(movements: DataFrame, code_map: DataFrame) -> DataFrame:
         F.unix_date("day").cast("bigint") * F.lit(MICROS_PER_DAY))
     summed = marked.groupBy("source", "_key", "day", at.alias("_at")).agg(
         F.sum(_in(q)).alias("qty_in"), F.sum(_out(q)).alias("qty_out"))
-    resolved = _join_version(summed, versions, summed["_at"])
+    resolved = as_of_join(summed, versions, ["source", "_key"], "_at", "_from", ["_master"])
     return resolved.groupBy("source", F.col("_master").alias("master_code"), "day").agg(
         F.sum("qty_in").cast("bigint").alias("qty_in"), F.sum("qty_out").cast("bigint").alias("qty_out"))
 
