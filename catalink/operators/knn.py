@@ -252,8 +252,11 @@ def similar_pairs(
     cols = _vector_cols(kind)
     items = vectors.select(*[F.col(c).alias(c) for c in ["iid", "grp", "norm", *cols]])
     queries = vectors.select(F.col("iid").alias("qid"), *[F.col(c).alias(c) for c in ["grp", "norm", *cols]])
-    sizes = F.broadcast(items.groupBy("grp").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(tile_rows)), F.lit(1)).cast("int").alias("n_tiles")))
+    # One row per group; groups (such as pack sizes) are not bounded by a
+    # parameter, so the planner broadcasts this table only when its measured
+    # size is under the broadcast threshold and shuffles it otherwise.
+    sizes = items.groupBy("grp").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(tile_rows)), F.lit(1)).cast("int").alias("n_tiles"))
     # Both sides use the same tiling of a group; tile pair (a, b) and (b, a) are
     # both scored, and the qid < iid filter keeps each unordered pair once.
     it = (items.join(sizes, "grp")
