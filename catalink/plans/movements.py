@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.time import MICROS_PER_DAY, month_from_index, month_index, utc_day, utc_month
 from ..operators.asof import as_of_join
 from ..sources.tables import read_table
-from .mapping import CURRENT_MAP_CTE, mapping_history
-from .orders import code_key, resolvable_mapping, resolve_codes
+from .mapping import CURRENT_MAP_CTE
+from .orders import code_key, keyed_versions, resolvable_mapping, resolve_codes
 
 LAST_MONTH = 202412
 
@@ -237,13 +237,9 @@ def key_versions(code_map: DataFrame) -> DataFrame:
     Codes are compared trimmed and upper-cased, as on movements and orders;
     ``_master`` is set only for a version whose decision is ``matched``.
     """
-    keyed = code_map.withColumn("source_code", code_key(F.col("source_code"))).where(
-        F.col("source_code").isNotNull())
-    hist = mapping_history(keyed)
-    return hist.select(
-        "source", F.col("source_code").alias("_key"),
-        F.unix_micros("valid_from").alias("_from"), F.unix_micros("valid_to").alias("_to"),
-        F.when(F.col("status") == "matched", F.col("master_code")).alias("_master"),
+    return keyed_versions(code_map).select(
+        "source", "_key", F.unix_micros("valid_from").alias("_from"), F.unix_micros("valid_to").alias("_to"),
+        F.when(F.col("_status") == "matched", F.col("_master")).alias("_master"),
     )
 
 

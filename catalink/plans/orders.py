@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import blank
 from ..functions.time import utc_month
+from ..operators.asof import as_of_join
 from ..sources.tables import read_table
-from .mapping import CURRENT_MAP_CTE, current_mapping
+from .mapping import CURRENT_MAP_CTE, current_mapping, mapping_history
 
 ORDER_COLUMNS = ["order_id", "line_no", "source", "source_code", "quantity", "ordered_at"]
 
@@ -133,3 +134,83 @@ SELECT source, CASE WHEN source_code IS NULL OR trim(source_code) = '' THEN NULL
          AS code, reason, count(*) AS n_lines, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS qty
 FROM lines WHERE reason <> 'resolved' GROUP BY 1, 2, 3
 """
+
+
+def keyed_versions(code_map: DataFrame) -> DataFrame:
+    """Mapping versions per (source, comparable code): ``_key``, ``valid_from``, ``valid_to``, ``_status``, ``_master``.
+
+    Codes are trimmed and upper-cased before the history is built, as they
+    are on orders and movements, so codes differing only in case form one
+    history; a change time holding differing decisions is a 'conflict'.
+    """
+    keyed = code_map.withColumn("source_code", code_key(F.col("source_code"))).where(
+        F.col("source_code").isNotNull())
+    return mapping_history(keyed).select(
+        "source", F.col("source_code").alias("_key"), "valid_from", "valid_to",
+        F.col("status").alias("_status"), F.col("master_code").alias("_master"))
+
+
+def resolve_order_lines_as_of(orders: DataFrame, code_map: DataFrame) -> DataFrame:
+    """Add ``master_code``, ``reason`` and ``mapped_at`` from the mapping version in force at ``ordered_at``.
+
+    The version in force is the latest one that started at or before the
+    order; it comes from an as-of join over day buckets, so a code with a long
+    history or very many orders is spread over tasks. Lines without a code
+    skip the join.
+    """
+    versions = keyed_versions(code_map).select("source", "_key", "valid_from", "_status", "_master")
+    keyed = orders.withColumn("_key", code_key(F.col("source_code")))
+    no_code = keyed.where(F.col("_key").isNull()).select(
+        *orders.columns, F.lit(None).cast("string").alias("master_code"), F.lit("no_code").alias("reason"),
+        F.lit(None).cast("timestamp").alias("mapped_at"))
+    found = as_of_join(keyed.where(F.col("_key").isNotNull()), versions, ["source", "_key"], "ordered_at",
+                       "valid_from", ["valid_from", "_status", "_master"])
+    coded = found.select(
+        *orders.columns,
+        F.when(F.col("_status") == "matched", F.col("_master")).alias("master_code"),
+        F.when(F.col("_status").isNull(), "unknown").when(F.col("_status") == "matched", "resolved")
+        .otherwise(F.col("_status")).alias("reason"),
+        F.col("valid_from").alias("mapped_at"))
+    return coded.unionByName(no_code)
+
+
+def resolve_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line resolved through the mapping decision that was in force when it was ordered.
+
+    Unlike the current-mapping resolution, a line ordered before a code was
+    remapped keeps the master code it had then, which is what demand history
+    and dealer settlements for past periods need. ``reason`` is 'resolved',
+    'no_code', 'unknown' (no decision yet at that time) or the status then in
+    force; ``mapped_at`` is when that decision was made.
+    """
+    lines = resolve_order_lines_as_of(read_table(spark, data_dir, "order_lines"),
+                                      read_table(spark, data_dir, "code_map"))
+    return lines.select("order_id", "line_no", "source", "source_code", "ordered_at", "quantity", "master_code",
+                        "reason", "mapped_at")
+
+
+RESOLVE_ORDERS_AS_OF_SQL = """
+WITH cm AS (
+  SELECT DISTINCT source, upper(trim(source_code)) AS k, master_code, score, status, changed_at
+  FROM code_map WHERE source_code IS NOT NULL AND trim(source_code) <> ''
+),
+v0 AS (SELECT source, k, changed_at, count(*) AS n, min(master_code) AS master_code, min(status) AS status
+       FROM cm GROUP BY 1, 2, 3),
+v AS (
+  SELECT source, k, changed_at AS vf, lead(changed_at) OVER (PARTITION BY source, k ORDER BY changed_at) AS vt,
+         CASE WHEN n > 1 THEN 'conflict' ELSE status END AS status,
+         CASE WHEN n > 1 THEN NULL ELSE master_code END AS master_code
+  FROM v0
+),
+o AS (
+  SELECT *, CASE WHEN source_code IS NULL OR trim(source_code) = '' THEN NULL ELSE upper(trim(source_code)) END AS k
+  FROM order_lines
+)
+SELECT o.order_id, o.line_no, o.source, o.source_code, o.ordered_at, o.quantity,
+       CASE WHEN v.status = 'matched' THEN v.master_code END AS master_code,
+       CASE WHEN o.k IS NULL THEN 'no_code' WHEN v.status IS NULL THEN 'unknown'
+            WHEN v.status = 'matched' THEN 'resolved' ELSE v.status END AS reason,
+       v.vf AS mapped_at
+FROM o LEFT JOIN v ON v.source = o.source AND v.k = o.k AND v.vf <= o.ordered_at
+                  AND (v.vt IS NULL OR o.ordered_at < v.vt)
+"""
