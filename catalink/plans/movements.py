@@ -123,6 +123,8 @@ def sessions(mov: DataFrame, keys: list[str], gap_days: int = 7) -> DataFrame:
     and last time, count, net quantity), which keeps each key's window to one
     row per day however many movements the key has.
     """
+    if gap_days < 1:
+        raise ValueError("gap_days must be at least 1, so that one day's movements share a session")
     gap = gap_days * MICROS_PER_DAY
     daily = mov.groupBy(*keys, utc_day(F.col("ts")).alias("day")).agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"),

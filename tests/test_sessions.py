@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from catalink.plans.movements import sessions
 
 
@@ -42,3 +44,9 @@ def test_sessions_match_brute_force(spark):
     got = [(k, a.replace(tzinfo=None) if a.tzinfo else a, b.replace(tzinfo=None) if b.tzinfo else b, n, q)
            for k, a, b, n, q in got]
     assert got == norm
+
+
+def test_sessions_reject_gaps_under_a_day(spark):
+    df = spark.createDataFrame([("a", datetime(2024, 1, 1), 1)], "code string, ts timestamp, quantity long")
+    with pytest.raises(ValueError):
+        sessions(df, ["code"], gap_days=0)
