@@ -92,12 +92,12 @@ def mapping_history(code_map: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min(F.struct("master_code", "status")).alias("_v"))
     # The next change time per code, ordered within time buckets so a code
     # with a very long history is not sorted in one task.
-    linked = with_neighbour(versions, CODE_KEY, "changed_at", [], "next", "_next")
+    linked = with_neighbour(versions, CODE_KEY, "changed_at", [], "next", "_next_")
     conflict = F.col("_n") > 1
     return linked.select(
         *CODE_KEY,
         F.col("changed_at").alias("valid_from"),
-        F.col("_nextchanged_at").alias("valid_to"),
+        F.col("_next_changed_at").alias("valid_to"),
         F.when(conflict, F.lit(None).cast("string")).otherwise(F.col("_v.master_code")).alias("master_code"),
         F.when(conflict, F.lit("conflict")).otherwise(F.col("_v.status")).alias("status"),
     ).withColumn("is_current", F.col("valid_to").isNull())
@@ -204,9 +204,9 @@ def party_description_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each listing time meets the one before it; ordering happens within time
     # buckets, so a code listed very many times is spread over tasks.
     per_time = per_time.select(*CODE_KEY, "listed_at", F.col("_d.d").alias("new_desc"))
-    seq = with_neighbour(per_time, CODE_KEY, "listed_at", ["new_desc"], "prev", "_prev").select(
-        *CODE_KEY, "listed_at", "new_desc", F.col("_prevnew_desc").alias("old_desc"),
-        F.col("_prevlisted_at").alias("_prev"))
+    seq = with_neighbour(per_time, CODE_KEY, "listed_at", ["new_desc"], "prev", "_prev_").select(
+        *CODE_KEY, "listed_at", "new_desc", F.col("_prev_new_desc").alias("old_desc"),
+        F.col("_prev_listed_at").alias("_prev"))
     return seq.where(F.col("_prev").isNotNull() & ~F.col("old_desc").eqNullSafe(F.col("new_desc"))).select(
         *CODE_KEY, F.col("listed_at").alias("changed_at"), "old_desc", "new_desc")
 
