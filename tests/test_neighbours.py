@@ -44,3 +44,15 @@ def test_rejects_unknown_direction(spark):
     df = spark.createDataFrame([("a", datetime(2024, 1, 1))], "code string, at timestamp")
     with pytest.raises(ValueError):
         with_neighbour(df, ["code"], "at", [], "sideways", "x_")
+
+
+def test_neighbours_with_two_key_columns(spark):
+    t0 = datetime(2024, 6, 1, 12, 0)
+    # Invented listings: the same code under two dealers, and a null dealer
+    # that must stay apart from the others.
+    rows = [("d1", "x", t0, "a"), ("d1", "x", t0 + timedelta(hours=30), "b"), ("d2", "x", t0, "c"),
+            ("d2", "x", t0 + timedelta(minutes=1), "d"), (None, "x", t0 + timedelta(hours=1), "e")]
+    df = spark.createDataFrame(rows, "source string, code string, at timestamp, value string")
+    linked = with_neighbour(df, ["source", "code"], "at", ["value"], "next", "n_").select("value", "n_value")
+    got = sorted((tuple(r) for r in linked.collect()), key=repr)
+    assert got == sorted([("a", "b"), ("b", None), ("c", "d"), ("d", None), ("e", None)], key=repr)
