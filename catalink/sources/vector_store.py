@@ -85,7 +85,10 @@ def table_meta(spark: SparkSession, table: str):
 
 def vector_problem(embedding: F.Column, width: int) -> F.Column:
     """Why a vector is rejected ('null', 'width', 'nan'), or null when it is valid."""
-    bad_value = F.exists(embedding, lambda x: F.isnan(x) | (x == F.lit(float("inf"))) | (x == F.lit(float("-inf"))))
+    # NaN sorts above every number, so the largest element shows NaN or +inf
+    # and the smallest shows -inf, without a per-element lambda.
+    top, bottom = F.array_max(embedding), F.array_min(embedding)
+    bad_value = F.isnan(top) | (top == F.lit(float("inf"))) | (bottom == F.lit(float("-inf")))
     return (F.when(embedding.isNull(), "null")
             .when(F.size(embedding) != width, "width")
             .when(bad_value, "nan"))

@@ -1,5 +1,6 @@
 """Laws of the stored vector table: newest wins, ties conflict, batches and replays change nothing."""
 
+import math
 import tempfile
 
 import pytest
@@ -101,3 +102,23 @@ def test_index_catalog_rerun_leaves_the_same_table(spark, root):
     second = index_master(spark, master, path)
     assert sorted((r.id, tuple(r.embedding)) for r in second.collect()) == a
     assert first.where(F.col("id") == "desc_").count() == 0
+
+
+def test_vector_problem_matches_plain_rule(spark):
+    def rule(v, width):
+        if v is None:
+            return "null"
+        if len(v) != width:
+            return "width"
+        if any(x is not None and (math.isnan(x) or math.isinf(x)) for x in v):
+            return "nan"
+        return None
+
+    # Invented vectors: each kind of bad value alone and mixed with nulls, and valid ones.
+    inf = float("inf")
+    vectors = [[1.0, 2.0, 3.0], [1.0, inf, 0.0], [-inf, 0.0, 1.0], [float("nan"), 0.0, 1.0],
+               [None, 1.0, 2.0], [None, -inf, 2.0], [None, None, None], [0.0, 0.0], None,
+               [1e308, -1e308, 0.0], [-inf, inf, float("nan")]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "i int, embedding array<double>")
+    got = {r.i: r.reason for r in df.select("i", vs.vector_problem(F.col("embedding"), 3).alias("reason")).collect()}
+    assert got == {i: rule(v, 3) for i, v in enumerate(vectors)}
