@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from catalink.plans.movements import stock_before
 
 
@@ -23,7 +25,8 @@ def brute(orders, movements):
     return sorted(out, key=repr)
 
 
-def test_stock_before_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket_seconds", [1, 3600, 86_400])
+def test_stock_before_matches_brute_force(spark, bucket_seconds):
     t0 = datetime(2024, 5, 1, 10, 0)
     # Invented movements: a redelivered copy, one at the same instant as an
     # order, several in the order's hour, earlier hours and days, another
@@ -55,5 +58,5 @@ def test_stock_before_matches_brute_force(spark):
                                            "quantity long")
     odf = spark.createDataFrame(orders, "order_id string, line_no int, source string, source_code string, "
                                         "ordered_at timestamp")
-    got = sorted((tuple(r) for r in stock_before(odf, mdf).collect()), key=repr)
+    got = sorted((tuple(r) for r in stock_before(odf, mdf, bucket_seconds).collect()), key=repr)
     assert got == brute(orders, movements)
