@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -53,8 +54,9 @@ class Codec(dict):
         self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in vocab.items() if token not in self.special}
         self.bytes_of |= {t["id"]: t["content"].encode() for t in file.get("added_tokens", [])}
         self.first = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"])
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
+        self.ranks = {vocab[a] << 32 | vocab[b]: rank << 32 for rank, (a, b) in enumerate(pairs)}
+        self.merged = [vocab[a + b] for a, b in pairs]  # by rank
         self.words = regex.compile(WORDS)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
@@ -66,48 +68,45 @@ class Codec(dict):
 
     def merge(self, word: bytes) -> list[int]:
         """The token ids of one word."""
-        ids, merges = [self.first[b] for b in word], self.merges
+        ids, rank_of, merged = [self.first[b] for b in word], self.ranks.get, self.merged
         n = len(ids)
         if n < 2:
             return ids
-        size = 1 << (n - 2).bit_length()  # leaves: one for each neighbouring pair
-        tree = [NO_PAIR] * (2 * size)
-        for i in range(n - 1):
-            if (found := merges.get((ids[i], ids[i + 1]))) is not None:
-                tree[size + i] = found[0] << 32 | i  # the position breaks ties to the left
-        for i in range(size - 1, 0, -1):
-            a, b = tree[2 * i], tree[2 * i + 1]
-            tree[i] = a if a < b else b
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-        def put(i: int, value: int) -> None:
-            i += size
-            tree[i] = value
-            while i > 1:
-                other = tree[i ^ 1]
-                i >>= 1
-                low = value if value < other else other
-                if tree[i] == low:
-                    return
-                tree[i] = value = low
-
-        while (root := tree[1]) != NO_PAIR:
+        # Leaf i has the rank of the pair that begins at i, and i itself, which breaks ties to the left.
+        leaves = [rank_of(a << 32 | b, NO_PAIR) | i for i, (a, b) in enumerate(zip(ids, ids[1:]))]
+        size = 1 << (n - 1).bit_length()
+        level = leaves + [NO_PAIR] * (size - n + 1)
+        levels = [level]
+        while len(level) > 1:
+            level = list(map(min, level[::2], level[1::2]))
+            levels.append(level)
+        tree = [0, *chain.from_iterable(reversed(levels))]
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        ids.append(-1)  # what follows the last one: no pair has it
+        while (root := tree[1]) < NO_PAIR:
             at = root & 0xFFFFFFFF
             gone = after[at]
-            ids[at] = merges[ids[at], ids[gone]][1]
+            ids[at] = new = merged[root >> 32]
             ids[gone] = -1
             after[at] = follow = after[gone]
-            if gone < n - 1:
-                put(gone, NO_PAIR)
-            if follow < n:
-                before[follow] = at
-                found = merges.get((ids[at], ids[follow]))
-                put(at, NO_PAIR if found is None else found[0] << 32 | at)
-            else:
-                put(at, NO_PAIR)
-            if (prior := before[at]) >= 0:
-                found = merges.get((ids[prior], ids[at]))
-                put(prior, NO_PAIR if found is None else found[0] << 32 | prior)
+            before[follow] = at
+            prior = before[at]
+            changed = [(gone, NO_PAIR), (at, rank_of(new << 32 | ids[follow], NO_PAIR) | at if follow < n else NO_PAIR)]
+            if prior >= 0:
+                changed.append((prior, rank_of(ids[prior] << 32 | new, NO_PAIR) | prior))
+            for i, value in changed:
+                i += size
+                if tree[i] == value:
+                    continue
+                tree[i] = value
+                while i > 1:
+                    other = tree[i ^ 1]
+                    i >>= 1
+                    if other < value:
+                        value = other
+                    if tree[i] == value:
+                        break
+                    tree[i] = value
         return [i for i in ids if i >= 0]
 
     def encode(self, text: str | None) -> bytes:
