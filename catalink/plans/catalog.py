@@ -32,12 +32,27 @@ SELECT * FROM master_items WHERE itemcode IS NOT NULL AND trim(itemcode) <> ''
 
 
 def write_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the master as a headed UTF-8 CSV folder and return it read back as strings."""
+    """Write the master as a headed UTF-8 CSV folder and return it read back as strings.
+
+    Raises ``ValueError`` if a row that is read back differs from what was written.
+    """
     master = read_table(spark, data_dir, "master_items")
     path = f"{run_dir(spark, 'write_catalog_csv')}/catalog_csv"
     write_catalog(master, path)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in master.columns])
-    return read_catalog(spark, path, schema=schema)
+    back = read_catalog(spark, path, schema=schema)
+    require_same_rows(master, back)
+    return back
+
+
+def require_same_rows(written: DataFrame, back: DataFrame) -> None:
+    """Raise unless both tables hold the same rows, each as often."""
+    cols = written.columns
+    sides = written.select(*[F.col(c).cast("string") for c in cols], F.lit(1).alias("_side")).unionByName(
+        back.select(*cols, F.lit(-1).alias("_side")))
+    differing = sides.groupBy(*cols).agg(F.sum("_side").alias("_side")).where(F.col("_side") != 0).limit(3).collect()
+    if differing:
+        raise ValueError(f"rows changed on their way through the file: {differing}")
 
 
 WRITE_CATALOG_CSV_SQL = "SELECT * FROM master_items"
@@ -70,8 +85,6 @@ def drop_tail_rows(df: DataFrame, n: int, order_by: str = "itemcode") -> DataFra
     if n == 0:
         return df
     tail = df.select(order_by).orderBy(F.col(order_by).desc()).limit(n)
-    if n <= 100_000:
-        tail = F.broadcast(tail)
     return df.join(tail, order_by, "left_anti")
 
 

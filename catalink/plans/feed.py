@@ -316,15 +316,16 @@ FROM feed_sightings GROUP BY 1 HAVING max(period) > min(period)
 def store_period_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings and distinct items per store and period."""
     feed = read_table(spark, data_dir, "feed_sightings").dropDuplicates()
-    return feed.groupBy("storecode", "period").agg(
-        F.min("dlrcode").alias("dlrcode"),
+    dealers = feed.groupBy("storecode").agg(F.min("dlrcode").alias("dlrcode"))
+    activity = feed.groupBy("storecode", "period").agg(
         F.count(F.lit(1)).alias("n_sightings"),
         F.count_distinct(F.trim(F.col("itemcode"))).alias("n_items"),
     )
+    return activity.join(dealers, "storecode").select("storecode", "period", "dlrcode", "n_sightings", "n_items")
 
 
 STORE_PERIOD_ACTIVITY_SQL = """
-SELECT storecode, period, min(dlrcode) AS dlrcode, count(*) AS n_sightings, count(DISTINCT trim(itemcode)) AS n_items
+SELECT storecode, period, min(min(dlrcode)) OVER (PARTITION BY storecode) AS dlrcode, count(*) AS n_sightings, count(DISTINCT trim(itemcode)) AS n_items
 FROM (SELECT DISTINCT * FROM feed_sightings) d GROUP BY storecode, period
 """
 

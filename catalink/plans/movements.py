@@ -316,7 +316,7 @@ def monthly_snapshot(movements: DataFrame, code_map: DataFrame, last_month: int
     monthly = res.groupBy("source", "master_code", utc_month(F.col("ts")).alias("month")).agg(
         F.sum("quantity").alias("delta"))
     keys = ["source", "master_code"]
-    first = monthly.groupBy(*keys).agg(F.min("month").alias("_first"))
+    first = monthly.groupBy(*keys).agg(F.min("month").alias("_first")).where(F.col("_first") <= last_month)
     months = first.select(*keys, F.explode(F.sequence(month_index(F.col("_first")),
                                                       month_index(F.lit(last_month)))).alias("_m")).select(
         *keys, month_from_index(F.col("_m")).alias("month"))
