@@ -25,7 +25,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import stored, table
+from .text import BLANKS, stored, table
 
 BLANK, WINDOW, BINS = r"[\x20\x09-\x0D]+", 8, 16
 MAX_RULES, MAX_CONDITIONS = 10, 3
@@ -41,16 +41,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """doc_id and the counts of every text that the rules read."""
     text = F.coalesce("text", F.lit(""))
     # Each step names arrays that the next one reads several times, so they are computed once.
-    cut = docs.select("doc_id", text.alias("text"), F.filter(F.split(text, BLANK), lambda w: w != "").alias("w"),
-                      F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
-    hashed = cut.select(
+    trimmed = F.btrim(text, F.lit(BLANKS))
+    cut = docs.select("doc_id", text.alias("text"), F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK)).alias("w"),
+                      F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "").alias("lines"))
+    counted = cut.select(
         "doc_id", F.size("w").cast("long").alias("n_words"), F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
-        _count(F.col("text"), r"[#*$%&|<>]").alias("n_symbols"), _count(F.col("text"), "[A-Z]").alias("n_capitals"),
-        _count(F.col("text"), "!").alias("n_exclamations"), F.size("lines").cast("long").alias("n_lines"),
+        _count(F.col("text"), r"[#*$%&|<>]").alias("n_symbols"), _count(F.col("text"), "[A-Z]+").alias("n_capitals"),
+        (F.length("text") - F.length(F.replace("text", F.lit("!")))).cast("long").alias("n_exclamations"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_distinct("w")).cast("long").alias("n_distinct_words"),
-        F.when(F.size("w") >= WINDOW, F.transform(F.sequence(F.lit(1), F.size("w") - (WINDOW - 1)), lambda i: F.xxhash64(
-            F.slice("w", i, WINDOW)))).otherwise(F.array().cast("array<bigint>")).alias("windows"))
+        F.transform("w", lambda w: F.xxhash64(w)).alias("h"))
+    hashed = counted.select(
+        *[c for c in counted.columns if c != "h"], F.size(F.array_distinct("h")).cast("long").alias("n_distinct_words"),
+        F.when(F.size("h") >= WINDOW, F.transform(F.sequence(F.lit(1), F.size("h") - (WINDOW - 1)), lambda i: F.xxhash64(
+            F.slice("h", i, WINDOW)))).otherwise(F.array().cast("array<bigint>")).alias("windows"))
     counts = [c for c in hashed.columns if c != "windows"]
     # Only texts with a repeated window are sorted: by hash, then by place.
     ranked = hashed.select(*counts, F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.array_sort(F.transform(
