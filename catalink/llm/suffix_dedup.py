@@ -28,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .text import stored, table
@@ -98,8 +98,10 @@ def document_runs(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                anchor, digest, first, last = runs_of(text.encode("utf-8", "replace"))
+            found = [runs_of(text.encode("utf-8", "replace")) for text in batch["text"]]
+            if found:
+                anchor, digest, first, last = map(np.concatenate, zip(*found))
+                doc_id = np.repeat(batch["doc_id"].to_numpy(), [len(x[0]) for x in found])
                 yield pd.DataFrame({"anchor": anchor, "digest": digest, "doc_id": doc_id, "first": first, "last": last})
 
     return docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= SPAN)).select("doc_id", "text").mapInPandas(cut, RUNS)
@@ -161,9 +163,9 @@ def repeated_places(docs: DataFrame, batches: int = 2) -> DataFrame:
     known = index.scan()
     several = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     edges = known.join(several, "anchor", "left_semi")
-    strings = stored(_edge_strings(docs, edges), "edge_strings")
-    twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    partly = strings.join(twice, "string", "left_semi").groupBy("digest").agg(F.sort_array(F.collect_list("place")).alias("some"))
+    # Each distinct run has a string once, so a window over a string is as small as the variety around it.
+    strings = _edge_strings(docs, edges).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("string")))
+    partly = strings.where("_n > 1").groupBy("digest").agg(F.sort_array(F.collect_list("place")).alias("some"))
     found = known.join(partly, "digest", "left").where((F.col("n") > 1) | F.col("some").isNotNull()).select(
         "anchor", "digest", F.when(F.col("n") == 1, F.col("some")).alias("some"))
     hits = runs.join(found, ["anchor", "digest"]).select("doc_id", F.when(F.col("some").isNull(), F.array(F.struct(
