@@ -185,18 +185,22 @@ SELECT source, code, day, stock FROM r WHERE stock < 0
 """
 
 
-def resolved_movements(movements: DataFrame, code_map: DataFrame) -> DataFrame:
-    """Unique movements with the master code they resolve to (null when unresolved)."""
-    mov = movements.dropDuplicates(["movement_id"])
-    return resolve_codes(mov, resolvable_mapping(code_map)).drop("_key")
+def resolved_daily(movements: DataFrame, code_map: DataFrame) -> DataFrame:
+    """Daily ``qty_in`` and ``qty_out`` per (source, master_code) through the current mapping.
+
+    ``master_code`` is null for movements that don't resolve. Movements are
+    summed per code and day before they meet the mapping, so a busy code
+    brings one row a day to the join, not all its movements.
+    """
+    q = F.col("quantity")
+    summed = unique_movements(movements).groupBy("source", "code", utc_day(F.col("ts")).alias("day")).agg(
+        F.sum(_in(q)).alias("qty_in"), F.sum(_out(q)).alias("qty_out"))
+    return resolve_codes(summed, resolvable_mapping(code_map), "code").groupBy("source", "master_code", "day").agg(
+        F.sum("qty_in").cast("bigint").alias("qty_in"), F.sum("qty_out").cast("bigint").alias("qty_out"))
 
 
 def trace(movements: DataFrame, code_map: DataFrame) -> DataFrame:
-    res = resolved_movements(movements, code_map)
-    q = F.col("quantity")
-    daily = res.groupBy("source", "master_code", utc_day(F.col("ts")).alias("day")).agg(
-        F.sum(_in(q)).cast("bigint").alias("qty_in"), F.sum(_out(q)).cast("bigint").alias("qty_out"))
-    daily = daily.withColumn("delta", F.col("qty_in") - F.col("qty_out"))
+    daily = resolved_daily(movements, code_map).withColumn("delta", F.col("qty_in") - F.col("qty_out"))
     return daily_running_stock(daily, ["source", "master_code"]).select(
         "source", "master_code", "day", "qty_in", "qty_out", "stock")
 
@@ -312,9 +316,9 @@ FROM d
 
 
 def monthly_snapshot(movements: DataFrame, code_map: DataFrame, last_month: int = LAST_MONTH) -> DataFrame:
-    res = resolved_movements(movements, code_map)
-    monthly = res.groupBy("source", "master_code", utc_month(F.col("ts")).alias("month")).agg(
-        F.sum("quantity").alias("delta"))
+    month = (F.year("day") * 100 + F.month("day")).cast("int")
+    monthly = resolved_daily(movements, code_map).groupBy("source", "master_code", month.alias("month")).agg(
+        F.sum(F.col("qty_in") - F.col("qty_out")).alias("delta"))
     keys = ["source", "master_code"]
     first = monthly.groupBy(*keys).agg(F.min("month").alias("_first")).where(F.col("_first") <= last_month)
     months = first.select(*keys, F.explode(F.sequence(month_index(F.col("_first")),

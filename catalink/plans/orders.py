@@ -214,3 +214,33 @@ SELECT o.order_id, o.line_no, o.source, o.source_code, o.ordered_at, o.quantity,
 FROM o LEFT JOIN v ON v.source = o.source AND v.k = o.k AND v.vf <= o.ordered_at
                   AND (v.vt IS NULL OR o.ordered_at < v.vt)
 """
+
+
+def demand_as_of(orders: DataFrame, code_map: DataFrame) -> DataFrame:
+    """Ordered quantity, lines, orders and dealers per master product and UTC month.
+
+    Each distinct line counts under the master code its dealer code had when
+    it was ordered; lines that didn't resolve then are left out.
+    """
+    lines = resolve_order_lines_as_of(orders.select(*ORDER_COLUMNS).dropDuplicates(), code_map)
+    return lines.where(F.col("master_code").isNotNull()).groupBy(
+        "master_code", utc_month(F.col("ordered_at")).alias("month")).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("qty"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("order_id").alias("n_orders"),
+        F.count_distinct("source").alias("n_dealers"),
+    )
+
+
+def demand_by_master_month_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past demand in master codes: later corrections of the mapping leave earlier months as they were."""
+    return demand_as_of(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "code_map"))
+
+
+DEMAND_BY_MASTER_MONTH_AS_OF_SQL = f"""
+WITH resolved AS ({RESOLVE_ORDERS_AS_OF_SQL.replace("FROM order_lines", "FROM (SELECT DISTINCT * FROM order_lines)")})
+SELECT master_code, CAST(year(timezone('UTC', ordered_at)) * 100 + month(timezone('UTC', ordered_at)) AS INTEGER) AS month,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS qty, count(*) AS n_lines,
+       count(DISTINCT order_id) AS n_orders, count(DISTINCT source) AS n_dealers
+FROM resolved WHERE master_code IS NOT NULL GROUP BY 1, 2
+"""

@@ -4,23 +4,33 @@ Layout of a table folder::
 
     <table>/_meta/                 one row: width, metric, encoder
     <table>/v=00000001/records/namespace=desc/part-*.parquet
-    <table>/v=00000001/_conflicts/ ids left out because differing rows tie on seq
     <table>/v=00000001/_quarantine/ rejected updates with a reason
     <table>/v=00000001/_staged/    the updates as given, only while the version is written
-
-Every upsert writes a complete new version and never rewrites or removes an
-older one, so a failed write leaves the previous version intact; readers take
-the highest version whose records carry a ``_SUCCESS`` marker, and filters on
-``namespace`` prune partitions. One writer per table is assumed; removing old
-versions is left to the table's owner.
+    <table>/v=00000001/_whole      present if readers need no older version
+
+An upsert writes only the ids it was given, as a new version, so its cost
+follows the batch and not the table. Readers merge the versions since the last
+whole one; after ``MAX_CHANGES`` versions an upsert writes the whole table once,
+which bounds what a reader has to merge. Versions are never rewritten or
+removed, so a failed write leaves the table as it was; a version counts once its
+records carry a ``_SUCCESS`` marker, and filters on ``namespace`` prune
+partitions. One writer per table is assumed; removing old versions is left to
+the table's owner.
+
+A stored row with ``conflict`` set has no vector: it marks an id left out
+because differing rows tie on its newest ``seq``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_COLUMNS = ["namespace", "id", "embedding", "metadata", "seq"]
+#: Versions that hold changes only before an upsert writes the whole table again.
+MAX_CHANGES = 20
 
 
 class TableMismatch(ValueError):
@@ -94,38 +104,26 @@ def vector_problem(embedding: F.Column, width: int) -> F.Column:
             .when(bad_value, "nan"))
 
 
-def merge_records(current: DataFrame | None, conflicts: DataFrame | None, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge valid updates into current records: per (namespace, id) the highest seq wins.
+def newest_records(rows: DataFrame) -> DataFrame:
+    """Per (namespace, id) the record of the highest seq, or a conflict marker.
 
     Identical rows count once. If differing rows tie on the highest seq the id
-    is left out and kept as a conflict marker, so a later lower seq can never
-    bring it back and merging batch by batch gives the same table as merging
-    everything at once. Returns (records, conflicts).
+    is kept as a row with ``conflict`` set, so a later lower seq can never bring
+    it back, and merging batch by batch gives the same table as merging
+    everything at once.
     """
-    cols = RECORD_COLUMNS
-    cand = updates.select(*cols).withColumn("_marker", F.lit(False))
-    if current is not None:
-        cand = cand.unionByName(current.select(*cols).withColumn("_marker", F.lit(False)))
-    if conflicts is not None:
-        rec_type = updates.schema
-        cand = cand.unionByName(conflicts.select(
-            "namespace", "id",
-            F.lit(None).cast(rec_type["embedding"].dataType).alias("embedding"),
-            F.lit(None).cast(rec_type["metadata"].dataType).alias("metadata"),
-            "seq", F.lit(True).alias("_marker")))
     # One aggregation per id, exact and without hashing vectors: ``hi`` is the greatest
-    # (seq, marker, record) and ``lo`` the smallest record among rows of the highest seq.
+    # (seq, conflict, record) and ``lo`` the smallest record among rows of the highest seq.
     # The rows at the highest seq are all one record exactly when the two records agree,
     # and a conflict marker there sorts above any record, so it is seen in ``hi``.
-    per_id = cand.groupBy("namespace", "id").agg(
-        F.max(F.struct("seq", "_marker", "embedding", "metadata")).alias("_hi"),
+    per_id = rows.groupBy("namespace", "id").agg(
+        F.max(F.struct("seq", "conflict", "embedding", "metadata")).alias("_hi"),
         F.min(F.struct((-F.col("seq")).alias("_neg"), "embedding", "metadata")).alias("_lo"))
-    winner = (~F.col("_hi._marker") & (F.col("_hi.embedding") == F.col("_lo.embedding"))
-              & F.col("_hi.metadata").eqNullSafe(F.col("_lo.metadata")))
-    records = per_id.where(winner).select("namespace", "id", F.col("_hi.embedding").alias("embedding"),
-                                          F.col("_hi.metadata").alias("metadata"), F.col("_hi.seq").alias("seq"))
-    conflict_out = per_id.where(~winner).select("namespace", "id", F.col("_hi.seq").alias("seq"))
-    return records, conflict_out
+    agree = (~F.col("_hi.conflict") & F.col("_hi.embedding").eqNullSafe(F.col("_lo.embedding"))
+             & F.col("_hi.metadata").eqNullSafe(F.col("_lo.metadata")))
+    return per_id.select("namespace", "id", F.when(agree, F.col("_hi.embedding")).alias("embedding"),
+                         F.when(agree, F.col("_hi.metadata")).alias("metadata"), F.col("_hi.seq").alias("seq"),
+                         (~agree).alias("conflict"))
 
 
 def split_updates(updates: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
@@ -136,46 +134,55 @@ def split_updates(updates: DataFrame, width: int) -> tuple[DataFrame, DataFrame]
     return valid, bad
 
 
-def read_version(spark: SparkSession, table: str, version: int) -> tuple[DataFrame, DataFrame]:
-    base = version_path(table, version)
-    recs = spark.read.parquet(f"{base}/records").select(*RECORD_COLUMNS)
-    conflicts = spark.read.parquet(f"{base}/_conflicts")
-    return recs, conflicts
+def _is_whole(spark: SparkSession, table: str, version: int) -> bool:
+    _, p, fs = _fs(spark, f"{version_path(table, version)}/_whole")
+    return fs.exists(p)
+
+
+def _to_merge(spark: SparkSession, table: str, upto: int | None = None) -> list[int]:
+    """The finished versions that make up the table: the last whole one and the changes since."""
+    found: list[int] = []
+    for version in reversed(complete_versions(spark, table)):
+        if upto is None or version <= upto:
+            found.append(version)
+            if _is_whole(spark, table, version):
+                break
+    return found[::-1]
+
+
+def _stored_rows(spark: SparkSession, table: str, versions: list[int]) -> DataFrame:
+    """The rows of ``versions``, records and conflict markers, one per id."""
+    # A version may hold no row at all, and then no file that would tell its columns.
+    shape = read_quarantine(spark, table, versions[-1]).select(*RECORD_COLUMNS, F.lit(False).alias("conflict")).schema
+    parts = [spark.read.schema(shape).parquet(f"{version_path(table, v)}/records").select(*shape.names) for v in versions]
+    return parts[0] if len(parts) == 1 else newest_records(reduce(DataFrame.unionByName, parts))
 
 
 def upsert(spark: SparkSession, table: str, updates: DataFrame, *, width: int, metric: str, encoder: str) -> int:
     """Apply ``updates`` to ``table`` as a new version and return its number.
 
-    The new version is the merge of the latest complete version with the
-    valid updates. Versions are never rewritten: a failed or replayed write
-    leaves an incomplete folder behind and the next write takes the next
-    number, which is safe because applying the same updates again changes
-    nothing.
+    The version holds the newest valid row of every id in ``updates``. A failed
+    or replayed write leaves an incomplete folder behind and the next write takes
+    the next number, which is safe because applying the same updates again
+    changes nothing.
     """
     ensure_meta(spark, table, width, metric, encoder)
-    done = complete_versions(spark, table)
+    older = _to_merge(spark, table)
     version = next_version(spark, table)
     out = version_path(table, version)
     # The updates are often an embedding job; staging them once keeps the quarantine write
-    # and both merge branches from running it again, and cuts the lineage there.
+    # and the merge from running it twice, and cuts the lineage there.
     staged_path = f"{out}/_staged"
     updates.select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(staged_path)
     valid, bad = split_updates(spark.read.parquet(staged_path), width)
-    current, conflicts = read_version(spark, table, done[-1]) if done else (None, None)
-    records, conflict_out = merge_records(current, conflicts, valid)
     bad.write.mode("errorifexists").parquet(f"{out}/_quarantine")
-    # Records and conflicts come from one merge; keep it for both writes.
-    # A lost cached block is recomputed from the lineage, so this is only a cache.
-    merged = records.withColumn("_conflict", F.lit(False)).unionByName(
-        conflict_out.withColumn("_conflict", F.lit(True)), allowMissingColumns=True).persist()
-    try:
-        merged.where(F.col("_conflict")).select("namespace", "id", "seq") \
-            .write.mode("errorifexists").parquet(f"{out}/_conflicts")
-        # Written last: the records' _SUCCESS marker is what completes the version.
-        merged.where(~F.col("_conflict")).select(*RECORD_COLUMNS) \
-            .write.mode("errorifexists").partitionBy("namespace").parquet(f"{out}/records")
-    finally:
-        merged.unpersist()
+    rows = valid.withColumn("conflict", F.lit(False))
+    if not older or len(older) >= MAX_CHANGES:
+        rows = rows.unionByName(_stored_rows(spark, table, older)) if older else rows
+        _, marker, fs = _fs(spark, f"{out}/_whole")
+        fs.create(marker).close()
+    # Written last: the records' _SUCCESS marker is what completes the version.
+    newest_records(rows).write.mode("errorifexists").partitionBy("namespace").parquet(f"{out}/records")
     _remove(spark, staged_path)
     return version
 
@@ -186,18 +193,25 @@ def _remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def _current_rows(spark: SparkSession, table: str, version: int | None) -> DataFrame:
+    versions = _to_merge(spark, table, version)
+    if not versions:
+        raise FileNotFoundError(f"{table} has no complete version")
+    return _stored_rows(spark, table, versions)
+
+
 def read_records(spark: SparkSession, table: str, namespace: str | None = None,
                  version: int | None = None) -> DataFrame:
     """The current records of ``table`` (one namespace, or all), pruned by the namespace partition."""
-    done = complete_versions(spark, table)
-    if not done:
-        raise FileNotFoundError(f"{table} has no complete version")
-    recs, _ = read_version(spark, table, done[-1] if version is None else version)
-    return recs if namespace is None else recs.where(F.col("namespace") == namespace)
+    records = _current_rows(spark, table, version).where(~F.col("conflict")).select(*RECORD_COLUMNS)
+    return records if namespace is None else records.where(F.col("namespace") == namespace)
+
+
+def read_conflicts(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
+    """Ids that ``table`` leaves out because differing rows tie on their newest ``seq``."""
+    return _current_rows(spark, table, version).where("conflict").select("namespace", "id", "seq")
 
 
-def read_side(spark: SparkSession, table: str, name: str, version: int | None = None) -> DataFrame:
-    """The ``conflicts`` or ``quarantine`` side table of a version (the latest by default)."""
-    done = complete_versions(spark, table)
-    v = done[-1] if version is None else version
-    return spark.read.parquet(f"{version_path(table, v)}/_{name}")
+def read_quarantine(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """The updates that the upsert of ``version`` rejected, with a reason."""
+    return spark.read.parquet(f"{version_path(table, version)}/_quarantine")

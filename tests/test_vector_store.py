@@ -56,9 +56,9 @@ def test_newest_valid_record_wins(spark):
         ("desc", "d", (1.0, 0.0, 0.0, 1.0), 4),
         ("full", "a", (0.0, 0.0, 0.0, 0.0), 1),
     ]
-    conflicts = vs.read_side(spark, path, "conflicts").collect()
+    conflicts = vs.read_conflicts(spark, path).collect()
     assert [(r.namespace, r.id, r.seq) for r in conflicts] == [("desc", "c", 3)]
-    reasons = sorted(r.reason for r in vs.read_side(spark, path, "quarantine").collect())
+    reasons = sorted(r.reason for r in vs.read_quarantine(spark, path, 1).collect())
     assert reasons == ["nan", "null", "width"]
 
 
@@ -71,6 +71,38 @@ def test_batches_and_replays_give_the_same_table(spark):
     assert current(spark, split) == current(spark, whole)
 
 
+def test_an_upsert_writes_only_its_own_ids(spark):
+    path = table()
+    big = spark.range(2000).select(
+        F.lit("desc").alias("namespace"), F.col("id").cast("string").alias("id"), F.array(*[F.lit(1.0).cast("float")] * W).alias("embedding"),
+        F.lit(None).cast(VECTOR_UPDATES["metadata"].dataType).alias("metadata"), F.lit(1).cast("long").alias("seq"))
+    vs.upsert(spark, path, big, width=W, metric="cosine", encoder="t")
+    change = spark.createDataFrame(rows(("desc", "7", [0, 0, 0, 1], 2)), schema_w())
+    vs.upsert(spark, path, change, width=W, metric="cosine", encoder="t")
+    assert spark.read.parquet(f"{path}/v=00000002/records").count() == 1
+    assert vs.read_records(spark, path).count() == 2000
+    assert vs.read_records(spark, path).where("id = '7'").first().seq == 2
+    assert vs.read_records(spark, path, version=1).where("id = '7'").first().seq == 1
+
+
+def test_a_batch_without_valid_rows_changes_nothing(spark):
+    path = table()
+    for part in (UPDATES[8:11], UPDATES[:2], UPDATES[8:11]):
+        vs.upsert(spark, path, spark.createDataFrame(part, schema_w()), width=W, metric="cosine", encoder="t")
+    assert current(spark, path) == [("desc", "a", (0.0, 1.0, 0.0, 0.0), 2)]
+
+
+def test_whole_versions_bound_what_readers_merge(spark, monkeypatch):
+    monkeypatch.setattr(vs, "MAX_CHANGES", 2)
+    whole, split = table(), table()
+    vs.upsert(spark, whole, spark.createDataFrame(UPDATES, schema_w()), width=W, metric="cosine", encoder="t")
+    for i in range(0, len(UPDATES), 2):
+        vs.upsert(spark, split, spark.createDataFrame(UPDATES[i:i + 2], schema_w()), width=W, metric="cosine", encoder="t")
+        assert len(vs._to_merge(spark, split)) <= 2
+    assert current(spark, split) == current(spark, whole)
+    assert vs.read_conflicts(spark, split).collect() == vs.read_conflicts(spark, whole).collect()
+
+
 def test_width_or_encoder_mismatch_fails(spark):
     path = table()
     df = spark.createDataFrame(UPDATES[:1], schema_w())
