@@ -68,6 +68,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return places.select(*counts, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
+def stored_statistics(docs: DataFrame) -> DataFrame:
+    """``text_statistics``, computed once: a filter on the counts would otherwise be pushed below the steps that compute them."""
+    return stored(text_statistics(docs), "text_statistics")
+
+
 def shares() -> dict[str, Column]:
     """The values that conditions compare, from the counts."""
     per = lambda a, b: F.coalesce(F.col(a) / F.greatest(F.col(b), F.lit(1)), F.lit(0.0)).cast("double")
@@ -127,12 +132,13 @@ def _best_condition(rows: list, cuts: dict[str, list[float]], least: float) -> C
     return best
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "quality") -> list[list[Condition]]:
-    """Rules that reject documents as ``label`` 0 does, the most telling first."""
+def learn(counts: DataFrame, labels: DataFrame, label: str = "quality") -> list[list[Condition]]:
+    """Rules that reject documents as ``label`` 0 does, the most telling first.
+
+    ``counts`` is what ``stored_statistics`` returns: labels meet counts, so no text is shuffled.
+    """
     usable = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("_label"))
-    known = docs.select("doc_id", "text").join(usable, "doc_id")
-    # Stored first: a filter on the counts would otherwise be pushed below the steps that compute them.
-    stats = stored(stored(text_statistics(known), "text_statistics").where(~base_failed()).join(usable, "doc_id").select(
+    stats = stored(counts.where(~base_failed()).join(usable, "doc_id").select(
         *[v.alias(k) for k, v in shares().items()], "_label", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("grow")), "rule_shares")
     names = list(shares())
     quantiles = stats.select(*[F.percentile_approx(f"`{c}`", [k / BINS for k in range(1, BINS)] + [0.97, 0.99], 10_000).alias(c)
@@ -173,15 +179,15 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality") -> list[li
 
 def drop_rejected(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
     """``docs`` without the documents that fail the base rule or meet one of ``rules``. Rows with a null id go."""
-    kept = stored(text_statistics(docs), "text_statistics").where(~base_failed() & ~rejected(rules)).select(F.col("doc_id").alias("_kept"))
+    kept = stored_statistics(docs).where(~base_failed() & ~rejected(rules)).select(F.col("doc_id").alias("_kept"))
     return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
 
 
 def rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and whether the base rule and the learnt rules keep it."""
-    docs = table(spark, data_dir, "documents")
+    counts = stored_statistics(table(spark, data_dir, "documents"))
     trained = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0  # the rest measures the rules
-    rules = learn(docs, table(spark, data_dir, "labels").where(trained))
-    stats = text_statistics(docs).withColumn("base_failed", base_failed())
-    return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                        (~F.col("base_failed") & ~rejected(rules)).alias("kept"))
+    rules = learn(counts, table(spark, data_dir, "labels").where(trained))
+    return counts.withColumn("base_failed", base_failed()).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & ~rejected(rules)).alias("kept"))

@@ -39,5 +39,6 @@ def test_odd_rows(spark):
     got = Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in qr.text_statistics(docs).collect())
     assert got == Counter((i, *plain(t)) for i, t in rows)
     labels = spark.createDataFrame([(1, None), (4, 1), (None, 0)], "doc_id long, quality int")
-    assert qr.learn(docs, labels) == [] and qr.learn(docs.limit(0), labels.limit(0)) == []
+    counts = qr.stored_statistics(docs)
+    assert qr.learn(counts, labels) == [] and qr.learn(counts.limit(0), labels.limit(0)) == []
     assert qr.drop_rejected(docs, []).columns == docs.columns and qr.drop_rejected(docs, []).count() == 0
