@@ -3,8 +3,9 @@
 A text is cut into words by the file's pattern, and each word starts as single
 bytes. A segment tree over the ranks of neighbouring pairs has the leftmost
 pair of the lowest rank at its root; merging it changes at most three leaves,
-each updated in logarithmic time, until no pair can be merged. Words repeat, so
-each Python worker keeps the ids of those it has seen, up to a fixed number.
+each updated in logarithmic time, until no pair can be merged. The trees of many
+words are rows of one array and take their steps together. Words repeat, so each
+Python worker keeps the ids of those it has seen, up to a fixed number.
 
 Ids travel as one binary value of little-endian unsigned 32-bit integers, the
 layout that training jobs read from disk.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -33,7 +35,13 @@ from .text import table
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker keeps.
 CACHED_WORDS = 400_000
+#: Letters of text whose new words are merged together.
+STRETCH = 2_000_000
+#: Bytes of a word that is merged alone, as it takes many steps; shorter ones are merged side by side, so many at a time.
+LONG_WORD, MERGED_WORDS = 62, 20_000
 NO_PAIR = 1 << 62
+NO_ID = (1 << 31) - 1
+END = object()
 
 
 def byte_letters() -> dict[str, int]:
@@ -43,31 +51,92 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Codec(dict):
-    """Encodes and decodes with one vocabulary; as a dict it maps words seen to their packed ids."""
+class Codec:
+    """Encodes and decodes with one vocabulary; ``ids`` maps words seen to their packed ids."""
 
     def __init__(self, spec: str):
-        super().__init__()
         file = json.loads(spec)
         letters, vocab = byte_letters(), file["model"]["vocab"]
         self.special = {t["content"]: np.uint32(t["id"]).tobytes() for t in file.get("added_tokens", [])}
+        self.ids = dict(self.special)
         self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in vocab.items() if token not in self.special}
         self.bytes_of |= {t["id"]: t["content"].encode() for t in file.get("added_tokens", [])}
         self.first = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
         self.ranks = {vocab[a] << 32 | vocab[b]: rank << 32 for rank, (a, b) in enumerate(pairs)}
         self.merged = [vocab[a + b] for a, b in pairs]  # by rank
+        # The same three tables as arrays. The last pair is none that occurs, so that every search ends at a place.
+        self.first_ids, self.merged_ids = np.array(self.first), np.array(self.merged, np.int64)
+        self.pairs = np.array(sorted(self.ranks) + [np.iinfo(np.int64).max])
+        self.pair_ranks = np.array([self.ranks[p] for p in self.pairs[:-1].tolist()] + [NO_PAIR])
         self.words = regex.compile(WORDS)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = np.array(self.merge(word.encode("utf-8", "replace")), "<u4").tobytes()
-        return ids
+    def split(self, text: str | None) -> list[str]:
+        """The words and special tokens of a text. No word contains a special token's string."""
+        if not text:
+            return []
+        if not any(s in text for s in self.special):
+            return self.words.findall(text)
+        return [w for piece in self.cut.split(text) for w in ([piece] if piece in self.special else self.words.findall(piece))]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Put the ids of new words into ``ids``."""
+        by_size: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            data = word.encode("utf-8", "replace")
+            if len(data) > LONG_WORD:
+                self.ids[word] = np.array(self.merge(data), "<u4").tobytes()
+            else:
+                by_size.setdefault((len(data) + 1).bit_length(), []).append((word, data))
+        for bits, some in by_size.items():
+            for k in range(0, len(some), MERGED_WORDS):
+                names, data = zip(*some[k:k + MERGED_WORDS])
+                self.ids.update(zip(names, self.merge_short(data, 1 << bits)))
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The leaf of each pair: its rank and, to break ties to the left, its place."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at] | place, NO_PAIR)
+
+    def merge_short(self, words: Sequence[bytes], size: int) -> list[bytes]:
+        """The packed ids of many words of at most ``size - 2`` bytes, each with a segment tree in one row of an array.
+
+        Every step takes the root of each tree that still has a pair, so its cost is shared by all words.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        row, place = np.repeat(np.arange(len(words)), lengths), np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths) + 1
+        ids = np.full((len(words), size), NO_ID)  # with a place that holds no id on either side of the word
+        ids[row, place] = self.first_ids[np.frombuffer(b"".join(words), np.uint8)]
+        tree = np.full((len(words), 2 * size), NO_PAIR)
+        tree[:, size:-1] = self.ranks_of(ids[:, :-1], ids[:, 1:], np.arange(size - 1))
+        level = size
+        while level > 1:
+            tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
+            level //= 2
+        after, before = (np.tile(np.arange(size) + step, (len(words), 1)) for step in (1, -1))
+        rows = np.flatnonzero(tree[:, 1] < NO_PAIR)
+        while len(rows):
+            root = tree[rows, 1]
+            at, new = root & 0xFFFFFFFF, self.merged_ids[root >> 32]
+            gone, prior = after[rows, at], before[rows, at]
+            follow = after[rows, gone]
+            ids[rows, at], ids[rows, gone] = new, NO_ID
+            after[rows, at], before[rows, follow] = follow, at
+            node = np.stack([gone, at, prior]) + size
+            tree[rows, node] = np.stack([np.full(len(rows), NO_PAIR), self.ranks_of(new, ids[rows, follow], at),
+                                         self.ranks_of(ids[rows, prior], new, prior)])
+            while node[0, 0] > 1:
+                node >>= 1
+                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+            rows = rows[tree[rows, 1] < NO_PAIR]
+        kept = ids != NO_ID
+        packed, ends = ids[kept].astype("<u4").tobytes(), (4 * kept.sum(axis=1).cumsum()).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
     def merge(self, word: bytes) -> list[int]:
-        """The token ids of one word."""
+        """The token ids of one long word."""
         ids, rank_of, merged = [self.first[b] for b in word], self.ranks.get, self.merged
         n = len(ids)
         if n < 2:
@@ -109,13 +178,20 @@ class Codec(dict):
                     tree[i] = value
         return [i for i in ids if i >= 0]
 
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if not any(s in text for s in self.special):
-            return b"".join(map(self.__getitem__, self.words.findall(text)))
-        return b"".join(self.special[piece] if piece in self.special else b"".join(map(self.__getitem__, self.words.findall(piece)))
-                        for piece in self.cut.split(text))
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The packed ids of each text, worked out for a stretch of texts at a time."""
+        waiting, letters = [], 0
+        for text in chain(texts, [END]):
+            if text is END or letters > STRETCH:
+                if len(self.ids) > CACHED_WORDS:
+                    self.ids = dict(self.special)
+                self.learn(set().union(*waiting).difference(self.ids))
+                for words in waiting:
+                    yield b"".join(map(self.ids.__getitem__, words))
+                waiting, letters = [], 0
+            if text is not END:
+                waiting.append(self.split(text))
+                letters += len(text or "")
 
     def decode(self, ids: bytes | None) -> str:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
@@ -137,7 +213,7 @@ def encode(text: Column, spec: str) -> Column:
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        return texts.map(codec(spec).encode)
+        return pd.Series(list(codec(spec).encode(texts)), dtype=object)
 
     return ids(text)
 

@@ -25,12 +25,21 @@ def test_texts_encode_as_the_library_does(library):
               "...", "=="," ​", "ǅ", "½", "a" * 50, "<|end", "'S", "\r\n", "ab" * 400, "٣", "́"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 25))) for _ in range(600)]
     texts += ["", " ", "x", "".join(rng.choices("abcdefgh ", k=3000)), "".join(rng.choices("etaoinsr", k=20_000))]
-    for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
-        ids = codec.encode(text)
+    texts += ["x" * n + "é" * (n % 3) for n in range(50, 70)]  # on both sides of the length from which words are merged alone
+    for text, ids, want in zip(texts, codec.encode(texts), library.encode_batch(texts, add_special_tokens=False), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == want.ids, text
         assert codec.decode(ids) == library.decode(want.ids, skip_special_tokens=False) == text
 
 
+def test_forgotten_words_are_merged_again(library, monkeypatch):
+    monkeypatch.setattr(bpe, "STRETCH", 40)
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 10)
+    monkeypatch.setattr(bpe, "MERGED_WORDS", 3)
+    texts = [None, "", *(f"the word number {i} and the next one <|endoftext|> again" for i in range(50)), None]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in bpe.Codec(bpe.read_spec()).encode(texts)]
+    assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_report_matches_the_library(spark, root, library):
     folder = os.path.join(root, "sf0.001")
     rows = spark.read.parquet(f"{folder}/documents.parquet").collect()
@@ -52,5 +61,5 @@ def test_null_and_empty_texts(spark):
 
 def test_invalid_bytes_decode_with_replacement():
     codec = bpe.codec(bpe.read_spec())
-    half = codec.encode("é")[:4] if len(codec.encode("é")) > 4 else np.array([codec.first[0xC3]], "<u4").tobytes()
+    half = np.array([codec.first[0xC3]], "<u4").tobytes()
     assert codec.decode(half) == "�"
