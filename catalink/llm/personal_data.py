@@ -3,12 +3,12 @@
 Patterns find mail addresses, IP addresses, payment card numbers and phone
 numbers. The random field labels words by their shape and by the words beside
 them, and adds spans of the same kinds in other forms, and credentials. It is
-trained here from a small labelled table and decoded by Viterbi for all
-candidate words of a batch at once.
+trained here from a small labelled table and scores every word, also those of
+letters only, such as a password or "name at host dot com".
 
-A labelled word always has a digit or "@", so every other word is outside of
-any span; the chain falls apart at those words, and only the stretches between
-them are decoded. That is exact.
+Where "outside" wins whatever the words beside it are, a word is outside of any
+span; the chain falls apart at those words, and only the stretches between them
+are decoded by Viterbi, all stretches of many texts at once. That is exact.
 
 Defined cases: null and empty texts have no spans; added spans that touch a
 pattern's span are dropped; without training rows only the patterns count.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CANDIDATE = re.compile(r"[0-9@]")
 #: Outside, then the first and the following words of each kind.
 LABELS = ["O", *(f"{p}-{k}" for k in KINDS for p in "BI")]
+#: Words whose scores are kept, and words scored at once.
+MOST_WORDS, AT_ONCE = 200_000, 200_000
 SPANS = "array<struct<kind:string,start:int,end:int,added:boolean>>"
 
 
@@ -68,13 +70,19 @@ def shape(word: str) -> str:
     return re.sub(r"9+", "9", re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_A-Z]+", "a", re.sub(r"[A-Z]+", "A", word))))[:12]
 
 
-def features(words: list[str], i: int) -> list[str]:
-    """What the model sees of a word: its shape, length and digits, and the words before it."""
-    word, before = words[i], words[i - 1] if i else ""
+def parts(word: str) -> tuple[list[str], list[str], list[str], list[str]]:
+    """What a word tells the model about itself, the next word, the one after that, and the word before."""
+    form, plain = shape(word), word.lower().strip(":=,.")[:12]
     digits = sum(c.isdigit() for c in word)
-    return [f"s:{shape(word)}", f"n:{min(len(word), 40) // 4}", f"d:{min(digits, 12)}", f"m:{any(c.isalpha() for c in word)}:{digits > 3}",
-            f"p:{before.lower().strip(':=,.')[:12]}", f"q:{(words[i - 2] if i > 1 else '').lower().strip(':=,.')[:12]}",
-            f"ps:{shape(before)}", f"ns:{shape(words[i + 1]) if i + 1 < len(words) else ''}", "1"]
+    own = [f"s:{form}", f"n:{min(len(word), 40) // 4}", f"d:{min(digits, 12)}", f"m:{any(c.isalpha() for c in word)}:{digits > 3}", f"w:{plain}",
+           f"k:{re.split('[=:]', word.lower())[0][:12] if re.search('[=:].', word) else ''}", "1"]
+    return own, [f"p:{plain}", f"ps:{form}"], [f"q:{plain}"], [f"ns:{form}", f"nw:{plain}"]
+
+
+def features(words: list[str], i: int) -> list[str]:
+    """What the model sees of a word: its shape, length, digits and letters, and the words beside it."""
+    at = lambda k: words[k] if 0 <= k < len(words) else ""
+    return [f for k in range(4) for f in parts(at(i + (0, -1, -2, 1)[k]))[k]]
 
 
 class Chain:
@@ -82,6 +90,8 @@ class Chain:
 
     def __init__(self, known: dict[str, int]):
         self.known = known
+        self.rows: dict[str, np.ndarray] = {}  # scores of words met so far
+        self.sums: dict[tuple, np.ndarray] = {}  # the same by what the model knows of a word, which many words share
         self.emit = np.zeros((len(known), len(LABELS)))
         self.step = np.zeros((len(LABELS), len(LABELS)))
         self.barred = np.zeros_like(self.step)  # a word inside a span follows one of the same kind
@@ -89,8 +99,40 @@ class Chain:
             if label[0] == "I":
                 self.barred[[i for i, x in enumerate(LABELS) if x[1:] != label[1:]], j] = -1e9
 
-    def scores(self, rows: Iterable[list[str]]) -> np.ndarray:
-        return np.array([self.emit[[self.known[f] for f in row if f in self.known]].sum(axis=0) for row in rows]).reshape(-1, len(LABELS))
+    def scores(self, texts: list[list[str]]) -> np.ndarray:
+        """The score of every label for every word; two rows of padding stand before each text and after the last."""
+        words = [w for text in texts for w in ("", "", *text)] + ["", ""]
+        codes, distinct = pd.factorize(np.array(words, dtype=object))
+        if len(self.rows) > MOST_WORDS:
+            self.rows = {}
+        for w in distinct:
+            if w not in self.rows:
+                seen = tuple(tuple(self.known[f] for f in part if f in self.known) for part in parts(w))
+                if seen not in self.sums:
+                    self.sums[seen] = np.stack([self.emit[list(part)].sum(axis=0) if part else np.zeros(len(LABELS)) for part in seen])
+                self.rows[w] = self.sums[seen]
+        own, before, second, after = np.stack([self.rows[w] for w in distinct], axis=1)
+        out = own[codes]
+        out[1:] += before[codes[:-1]]
+        out[2:] += second[codes[:-2]]
+        out[:-1] += after[codes[1:]]
+        return out
+
+    def open_words(self, scores: np.ndarray, padding: np.ndarray) -> np.ndarray:
+        """Whether a word can be inside a span: only if some span over it can score as much as the same words outside."""
+        begin, go_on = np.arange(1, len(LABELS), 2), np.arange(2, len(LABELS), 2)
+        ends = [0, *begin]
+        enter = (self.step[:, begin] - self.step[:, :1]).max(axis=0)
+        stay = np.maximum(self.step[begin, go_on], self.step[go_on, go_on]) - self.step[0, 0]
+        leave = np.maximum((self.step[begin] - self.step[0])[:, ends].max(axis=1), (self.step[go_on] - self.step[0])[:, ends].max(axis=1))
+        more = scores[:, go_on] - scores[:, :1] + stay
+        more[padding] = -1e5  # no span reaches from one text into the next
+        total = more.cumsum(axis=0)
+        left = np.maximum.accumulate(scores[:, begin] - scores[:, :1] + enter - total, axis=0)
+        right = np.maximum.accumulate(total[::-1], axis=0)[::-1]
+        found = (left + right + leave >= -1e-4).any(axis=1)
+        found[padding] = False
+        return found
 
     def decode(self, emissions: list[np.ndarray]) -> list[np.ndarray]:
         """The best labels of each sequence; the sequences advance together, longest first. All lie between words outside."""
@@ -129,8 +171,11 @@ def _sum_exp(x: np.ndarray, axis: int) -> np.ndarray:
 def fit(examples: list[tuple[list[str], list[str]]], rounds: int = 60, rate: float = 0.3, decay: float = 0.01) -> Chain:
     """Maximum-likelihood weights for (words, labels) rows, by gradient ascent with forward and backward sums."""
     rows = [[features(words, i) for i in range(len(words))] for words, _ in examples]
-    chain = Chain({f: k for k, f in enumerate(sorted({f for row in rows for fs in row for f in fs}))})
-    at = [np.array([[chain.known[f] for f in fs] for fs in row]) for row in rows]
+    seen = Counter(f for row in rows for fs in row for f in fs)  # what is seen once tells a word, not its kind
+    chain = Chain({f: k for k, f in enumerate(sorted(f for f, n in seen.items() if n > 1 or len(rows) < 20))})
+    rare = len(chain.known)  # a last row of weights that stay zero
+    chain.emit = np.zeros((rare + 1, len(LABELS)))
+    at = [np.array([[chain.known.get(f, rare) for f in fs] for fs in row]) for row in rows]
     gold = [np.array([LABELS.index(x) for x in labels]) for _, labels in examples]
     squares = [np.full_like(chain.emit, 1e-6), np.full_like(chain.step, 1e-6)]
     for _ in range(rounds):
@@ -147,6 +192,7 @@ def fit(examples: list[tuple[list[str], list[str]]], rounds: int = 60, rate: flo
             p = -np.exp(a + b - total)
             p[np.arange(n), y] += 1
             np.add.at(emit, idx, p[:, None, :])
+            emit[rare] = 0
             for t in range(1, n):
                 step -= np.exp(a[t - 1][:, None] + moves + e[t] + b[t] - total)
                 step[y[t - 1], y[t]] += 1
@@ -163,9 +209,11 @@ def training_rows(n: int = 240, seed: int = 3) -> list[tuple[str, list[tuple[int
     name = lambda k=6: "".join(rng.choices("abcdefghiklmnoprstu", k=k))
     code = lambda k: "".join(rng.choices("0123456789abcdef", k=k - 1)) + rng.choice("0123456789")
     secret = lambda: rng.choice([f'"{code(rng.randrange(20, 41))}"', f"password={code(rng.randrange(8, 17))}",
-                                 "AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=14)) + digits(2)])
+                                 "AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=14)) + digits(2),
+                                 f"{rng.choice(['password', 'passwd', 'secret', 'token'])}={name(rng.randrange(6, 17))}"])
+    spoken = lambda: f"{name()} at {name()} dot {rng.choice(['com', 'org', 'net', name(2)])}"
     make = {
-        "email": lambda: f"{name()}.{digits(2)}@{name()}.example.com", "ip": lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
+        "email": lambda: rng.choice([f"{name()}.{digits(2)}@{name()}.example.com", spoken()]), "ip": lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
         "card": lambda: " ".join(digits(4) for _ in range(4)), "phone": lambda: f"({digits(3)}) {digits(3)}-{digits(4)}", "secret": secret,
     }
     lead = {"email": ["mail", "write to"], "ip": ["host", "from"], "card": ["card", "paid with"], "phone": ["call", "phone"], "secret": ["token =", "key:", "use"]}
@@ -178,7 +226,10 @@ def training_rows(n: int = 240, seed: int = 3) -> list[tuple[str, list[tuple[int
             value = make[kind]()
             spans = [(len(text), len(text) + len(value), kind)]
             text += value
-        else:  # numbers that tell nothing about a person
+        elif i % 2:  # words and settings that tell nothing about a person
+            text += " " + rng.choice([f"{name()} at {name()}", f"a dot {name()}", f"the password {name()}", f"{name()}={name()}", f"{name()}: {name()}", f"at {name()} {name()}",
+                                      " ".join(name(rng.randrange(1, 12)) + rng.choice(["", "", "", ",", "."]) for _ in range(20)).capitalize()])
+        else:  # numbers that don't either
             text += " " + rng.choice([f"in {rng.randrange(1900, 2030)}", f"{digits(2)} pieces", f"version {rng.randrange(9)}.{digits(1)}", f"page {digits(3)}", f"{digits(1)}.{digits(2)} %"])
         rows.append((f"{text} {name()} {name(3)}", spans))
     return rows
@@ -195,29 +246,39 @@ def labelled(text: str, spans: list[tuple[int, int, str]]) -> tuple[list[str], l
 
 
 def added_spans(texts: list[str], chain: Chain) -> list[list[tuple[int, int, str]]]:
-    """The model's spans of each text; all stretches of candidate words in all texts are decoded together."""
-    where, rows = [], []
+    """The model's spans of each text."""
+    out: list[list[tuple[int, int, str]]] = [[] for _ in texts]
+    group, size = [], 0
     for k, text in enumerate(texts):
-        if not CANDIDATE.search(text):
+        group.append((k, WORD.findall(text)))
+        size += len(group[-1][1])
+        if size > AT_ONCE or k == len(texts) - 1:
+            _add_spans(texts, group, chain, out)
+            group, size = [], 0
+    return out
+
+
+def _add_spans(texts: list[str], group: list[tuple[int, list[str]]], chain: Chain, out: list[list[tuple[int, int, str]]]) -> None:
+    """Adds the spans of a group of (number, words) of texts; all its stretches of open words are decoded together."""
+    scores = chain.scores([words for _, words in group])
+    starts = np.cumsum([2, *(len(words) + 2 for _, words in group)])
+    is_open = chain.open_words(scores, np.concatenate([starts - 2, starts - 1]))
+    edges = np.flatnonzero(np.diff(is_open.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+    labels = chain.decode([scores[a:b] for a, b in edges])
+    places, last = [], -1
+    for (a, _), found in zip(edges, labels):
+        if not found.any():
             continue
-        words = list(WORD.finditer(text))
-        plain, run = [m.group() for m in words], []
-        for i, m in enumerate([*words, None]):
-            if m is not None and CANDIDATE.search(m.group()):
-                run.append(i)
-            elif run:
-                where.append((k, [words[j].span() for j in run]))
-                rows.append([features(plain, j) for j in run])
-                run = []
-    scores = chain.scores([f for row in rows for f in row])
-    out: list[list[tuple[int, int, str]]] = [[] for _ in texts]
-    for (k, places), labels in zip(where, chain.decode(np.split(scores, np.cumsum([len(r) for r in rows])[:-1]) if rows else [])):
-        for (start, end), label in zip(places, labels):
+        text = int(np.searchsorted(starts, a, side="right")) - 1
+        k = group[text][0]
+        if text != last:
+            places, last = [m.span() for m in WORD.finditer(texts[k])], text
+        for i, label in enumerate(found, a - starts[text]):
+            start, end = places[i]
             if LABELS[label][0] == "B":
                 out[k].append((start, end, LABELS[label][2:]))
             elif LABELS[label][0] == "I":
                 out[k][-1] = (out[k][-1][0], end, out[k][-1][2])
-    return out
 
 
 def find_spans(text: Column, chain: Chain | None) -> Column:

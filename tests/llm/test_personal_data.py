@@ -33,6 +33,23 @@ def test_held_out_spans():
     assert right / len(rows) > 0.9
 
 
+def test_values_of_letters_only():
+    text = "please use password=correcthorse or write to maria at hostname dot com before noon, we meet at the station"
+    found = [(text[b:e], kind) for b, e, kind in pd_.added_spans([text], pd_.train())[0]]
+    assert found == [("password=correcthorse", "secret"), ("maria at hostname dot com", "email")]
+
+
+def test_skipped_words_are_outside_on_the_best_path():
+    chain = pd_.train()
+    texts = [t for t, _ in pd_.training_rows(300, seed=5)]
+    texts += [" ".join(texts[i:i + 20]) for i in range(0, 300, 20)] + ["", " "]
+    words = [pd_.WORD.findall(t) for t in texts]
+    whole = chain.decode([np.array([chain.emit[[chain.known[f] for f in pd_.features(w, i) if f in chain.known]].sum(axis=0) for i in range(len(w))]) for w in words if w])
+    spans = pd_.added_spans(texts, chain)
+    for text, labels, found in zip([t for t, w in zip(texts, words) if w], whole, [s for s, w in zip(spans, words) if w]):
+        assert [pd_.LABELS[x] for x in labels] == pd_.labelled(text, found)[1]
+
+
 def test_report_and_odd_rows(spark, root):
     folder = os.path.join(root, "sf0.001")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
