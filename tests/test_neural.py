@@ -1,9 +1,11 @@
 """Masked mean pooling: a text's vector does not depend on its batch or on padding."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from catalink.functions.neural import HashedTokenModel, embed_column, masked_mean
+from catalink.plans.vectors import neural_embed_catalog
 
 
 class Factory:
@@ -35,3 +37,9 @@ def test_batch_size_does_not_change_vectors(spark):
     for k in one:
         assert one[k].shape == (32,)
         assert np.allclose(one[k], many[k], atol=1e-5)
+
+
+@pytest.mark.parametrize("paths", [{"model_path": "model.onnx"}, {"tokenizer_path": "tokenizer.json"}])
+def test_a_model_needs_its_tokenizer(spark, root, paths):
+    with pytest.raises(ValueError, match="together"):
+        neural_embed_catalog(spark, f"{root}/sf0.001", **paths)
