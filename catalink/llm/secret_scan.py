@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType, ArrayType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from ..session import run_dir
 from .text import stored, table
