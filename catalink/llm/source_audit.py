@@ -25,9 +25,9 @@ term rows; an empty table gives no rows; extra columns are ignored.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -39,15 +39,15 @@ from ..session import run_dir
 from .text import stored, table
 
 #: Terms of one transducer, and of all transducers that one pass over the texts uses.
-MOST_TERMS = 1_000_000
+MOST_TERMS = 500_000
 #: Terms and sources whose shares are compared in one task.
 TERMS_AT_ONCE, SOURCES_AT_ONCE = 1024, 256
-#: Bytes of text that stream together, and distinct terms that are counted together.
-BYTES_AT_ONCE, COUNTED_AT_ONCE = 1 << 22, 500_000
+#: Bytes and documents of text that stream together, and distinct terms that are counted together.
+BYTES_AT_ONCE, DOCS_AT_ONCE, COUNTED_AT_ONCE = 1 << 22, 2_000, 300_000
 LETTERS = re.compile(rb"[A-Za-z\x80-\xff]+")
 SMALL = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 IS_LETTER = np.array([bool(LETTERS.match(bytes([b]))) for b in range(256)])
-MACHINE = "lang string, first string, size long, terms array<string>, arcs binary, targets binary, weights binary, final binary"
+MACHINE = "lang string, offset long, size long, arcs binary, targets binary, weights binary, final binary"
 
 
 class Transducer:
@@ -55,6 +55,12 @@ class Transducer:
 
     def __init__(self, arcs: np.ndarray, targets: np.ndarray, weights: np.ndarray, final: np.ndarray):
         self.arcs, self.targets, self.weights, self.final = arcs, targets, weights, final
+        self.column = np.zeros(256, np.int64)  # bytes that lead nowhere share column 0
+        used = np.unique(arcs % 256)
+        self.column[used] = np.arange(1, len(used) + 1)
+        self.width = len(used) + 1
+        self.table = np.full(len(final) * self.width, -1, np.int32)
+        self.table[arcs // 256 * self.width + self.column[arcs % 256]] = np.arange(len(arcs))
 
     @classmethod
     def build(cls, terms: Iterable[bytes]) -> Transducer:
@@ -93,15 +99,13 @@ class Transducer:
         word, at = np.arange(len(starts)), starts
         state, total = np.full(len(starts), len(self.final) - 1), np.zeros(len(starts), np.int64)
         found, places = [], []
-        while len(word) and len(self.arcs):
+        while len(word):
             byte = text[at]
-            ended = ~IS_LETTER[byte]
-            done = ended & self.final[state]
+            done = ~IS_LETTER[byte] & self.final[state]
             found.append(word[done])
             places.append(total[done])
-            key = state * np.int64(256) + byte
-            arc = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
-            on = np.flatnonzero(~ended & (self.arcs[arc] == key))
+            arc = self.table[state * self.width + self.column[byte]]
+            on = np.flatnonzero(arc >= 0)
             arc = arc[on]
             word, at, state, total = word[on], at[on] + 1, self.targets[arc], total[on] + self.weights[arc]
         return (np.concatenate(found), np.concatenate(places)) if found else (word, total)
@@ -111,96 +115,130 @@ def _text(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
-def _binary(batch: pa.RecordBatch, name: str) -> list[bytes]:
-    return batch.column(name).cast(pa.large_binary()).to_pylist()
+def _rows(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[list[tuple]]:
+    """A few rows at a time: the named columns, then the text as bytes with A-Z in lower case."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, DOCS_AT_ONCE):
+            part = batch.slice(start, DOCS_AT_ONCE)
+            texts = (t.translate(SMALL) for t in part.column("text").cast(pa.large_binary()).to_pylist())
+            yield list(zip(*(part.column(name).to_pylist() for name in names), texts))
+
+
+def _record(**columns: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
 def kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """(lang, term) for the terms that at least ``min_docs`` documents of a language hold."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([
-            pa.array([lang for lang, _ in seen], pa.string()), pa.array([t.decode() for _, t in seen], pa.string()), pa.array(seen.values(), pa.int64())],
-            ["lang", "term", "n"])
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), _binary(batch, "text")):
-                seen.update((lang, term) for term in set(LETTERS.findall(text.translate(SMALL))))
-                if len(seen) > COUNTED_AT_ONCE:
-                    yield rows()
-                    seen.clear()
-        yield rows()
+        seen: dict[str, Counter] = defaultdict(Counter)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, terms in seen.items():
+                yield _record(lang=[lang] * len(terms), term=pa.array(terms, pa.binary()).cast(pa.string()), n=pa.array(terms.values(), pa.int64()))
+            seen.clear()
+
+        for rows in _rows(batches, "lang"):
+            for lang, text in rows:
+                seen[lang].update(set(LETTERS.findall(text)))
+            if sum(map(len, seen.values())) > COUNTED_AT_ONCE:
+                yield from counted()
+        yield from counted()
 
     counted = docs.select("lang", "text").mapInArrow(count, "lang string, term string, n long")
     return counted.groupBy("lang", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs).select("lang", "term")
 
 
+def number_terms(terms: DataFrame) -> DataFrame:
+    """(lang, term, ordinal): the place of each term in its language's sorted list, from 0, without one task for the list."""
+    ordered = terms.repartitionByRange("lang", "term").sortWithinPartitions("lang", "term")
+    rows = stored(ordered.withColumn("row", F.monotonically_increasing_id()), "ordered_terms")
+    part = F.shiftright("row", 33).alias("part")  # row numbers begin anew in each partition, above its number
+    runs = rows.groupBy("lang", part).agg(F.min("row").alias("first"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = runs.select("lang", "part", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"))
+    return rows.withColumn("part", part).join(starts, ["lang", "part"]).select("lang", "term", (F.col("row") + F.col("shift")).alias("ordinal"))
+
+
 def build_transducers(terms: DataFrame) -> DataFrame:
-    """One row for each transducer, with its terms and ``offset``, the number of terms of its language before them."""
-
-    def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = chain.from_iterable(zip(f["lang"], f["term"]) for f in frames)
-        for lang, listed in groupby(enumerate(rows), lambda r: (r[1][0], r[0] // MOST_TERMS)):
-            names = [term for _, (_, term) in listed]
-            made = Transducer.build(name.encode() for name in names)
-            yield pd.DataFrame([{"lang": lang[0], "first": names[0], "size": len(names), "terms": names, "arcs": made.arcs.tobytes(),
-                                 "targets": made.targets.tobytes(), "weights": made.weights.tobytes(), "final": made.final.tobytes()}])
-
-    parts = max(1, -(-terms.count() // MOST_TERMS))
-    ordered = terms.repartitionByRange(parts, "lang", "term").sortWithinPartitions("lang", "term")
-    built = stored(ordered.mapInPandas(build, MACHINE), "term_transducers")
-    before = Window.partitionBy("lang").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = built.select("lang", "first", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    return built.join(offsets, ["lang", "first"])
-
-
-def _passes(machines: DataFrame) -> list[list[tuple[str, str]]]:
-    """The transducers (language, first term) of each pass over the texts: one for a language, together of bounded size."""
-    found, sizes, used = [], [], []
-    for row in machines.select("lang", "first", "size", "offset").orderBy("offset", "lang").collect():
-        at = next((i for i in range(len(found)) if row.lang not in used[i] and sizes[i] + row.size <= MOST_TERMS), None)
-        if at is None:
-            at = len(found)
+    """One row for each stretch of at most ``MOST_TERMS`` numbered terms of a language; ``offset`` is its first ordinal."""
+
+    def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        made = Transducer.build(term.encode() for term in rows.sort_values("ordinal")["term"])
+        return pd.DataFrame([{"lang": key[0], "offset": rows["ordinal"].min(), "size": len(rows), "arcs": made.arcs.tobytes(),
+                              "targets": made.targets.tobytes(), "weights": made.weights.tobytes(), "final": made.final.tobytes()}])
+
+    stretch = F.expr(f"ordinal div {MOST_TERMS}").alias("stretch")
+    return stored(terms.groupBy("lang", stretch).applyInPandas(build, MACHINE), "term_transducers")
+
+
+def _passes(machines: DataFrame) -> list[list[tuple[str, int]]]:
+    """The transducers (language, offset) of each pass over the texts: one for a language, together of bounded size."""
+    found, sizes = [], []
+    for row in machines.select("lang", "offset", "size").orderBy("offset", "lang").collect():
+        fits = lambda i: sizes[i] + row["size"] <= MOST_TERMS and row.lang not in dict(found[i])
+        at = next(filter(fits, range(len(found))), len(found))
+        if at == len(found):
             found.append([])
             sizes.append(0)
-            used.append(set())
-        found[at].append((row.lang, row.first))
-        sizes[at] += row.size
-        used[at].add(row.lang)
+        found[at].append((row.lang, row.offset))
+        sizes[at] += row["size"]
     return found
 
 
 def _recount(docs: DataFrame, machines: dict[str, tuple[int, Transducer]]) -> DataFrame:
     """(lang, source, ordinal, n) from texts that stream through the transducer of their language."""
 
-    def chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str], bytes, np.ndarray]]:
-        """Texts of one language, joined by blanks, with their sources and bounds."""
-        rows = sorted(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), _binary(batch, "text")), key=lambda r: r[0])
+    def chunks(rows: list[tuple]) -> Iterator[tuple[str, list[int], list[bytes]]]:
+        """Languages with bounded runs of their texts, each with the number of its source."""
+        rows.sort(key=lambda r: r[0])
         for lang, group in groupby(rows, lambda r: r[0]):
             sources, texts, size = [], [], 0
-            for _, source, text in chain(group, [(lang, None, b"")]):
-                if texts and (source is None or size + len(text) > BYTES_AT_ONCE):
-                    yield lang, sources, b" ".join([*texts, b""]), np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
+            for _, source, text in group:
+                sources.append(source)
+                texts.append(text)
+                size += len(text)
+                if size > BYTES_AT_ONCE:
+                    yield lang, sources, texts
                     sources, texts, size = [], [], 0
-                if source is not None:
-                    sources.append(source)
-                    texts.append(text)
-                    size += len(text)
+            if texts:
+                yield lang, sources, texts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, sources, joined, bounds in chunks(batch):
-                offset, machine = machines[lang]
-                text = np.frombuffer(joined.translate(SMALL), np.uint8)
+        numbers: dict[tuple[str, str], int] = {}
+        seen, size = [], 0  # (language and source, place in the transducer) as one number, with counts
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            keys, place = np.unique(np.concatenate([k for k, _ in seen]), return_inverse=True)
+            return keys, np.bincount(place, np.concatenate([n for _, n in seen])).astype(np.int64)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            groups = list(numbers)
+            keys, n = merged()
+            bounds = np.searchsorted(keys, np.arange(len(groups) + 1) * MOST_TERMS)
+            for (lang, source), a, b in zip(groups, bounds, bounds[1:]):
+                yield _record(lang=pa.array([lang] * (b - a), pa.string()), source=pa.array([source] * (b - a), pa.string()),
+                              ordinal=keys[a:b] % MOST_TERMS + machines[lang][0], n=n[a:b])
+
+        for rows in _rows(batches, "lang", "source"):
+            for lang, sources, texts in chunks(rows):
+                text = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
                 letters = IS_LETTER[text]
                 starts = np.flatnonzero(letters & ~np.concatenate([[False], letters[:-1]]))
-                words, ordinals = machine.ordinals(text, starts)
-                codes, names = pd.factorize(np.array(sources, dtype=object))
-                source = codes[np.searchsorted(bounds, starts[words], side="right") - 1]
-                pairs, n = np.unique(source * np.int64(MOST_TERMS) + ordinals, return_counts=True)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * len(pairs), pa.string()), pa.array(names[pairs // MOST_TERMS], pa.string()),
-                    pa.array(pairs % MOST_TERMS + offset), pa.array(n, pa.int64())], ["lang", "source", "ordinal", "n"])
+                words, ordinals = machines[lang][1].ordinals(text, starts)
+                bounds = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
+                source = np.array([numbers.setdefault((lang, s), len(numbers)) for s in sources])[np.searchsorted(bounds, starts[words], side="right") - 1]
+                seen.append(np.unique(source * np.int64(MOST_TERMS) + ordinals, return_counts=True))
+                size += len(seen[-1][0])
+            if size > 4 * COUNTED_AT_ONCE:
+                seen = [merged()]
+                size = len(seen[0][0])
+                if size > 2 * COUNTED_AT_ONCE:
+                    yield from counted()
+                    seen, size = [], 0
+        if seen:
+            yield from counted()
 
     counted = docs.where(F.col("lang").isin(list(machines))).select("lang", "source", "text").mapInArrow(
         count, "lang string, source string, ordinal long, n long")
@@ -213,9 +251,9 @@ def count_terms(docs: DataFrame, machines: DataFrame) -> DataFrame:
     schema = "lang string, source string, ordinal long, n long"
     spark.createDataFrame([], schema).write.parquet(path)
     for chosen in _passes(machines):
-        wanted = spark.createDataFrame(chosen, "lang string, first string")
+        wanted = machines.join(spark.createDataFrame(chosen, "lang string, offset long"), ["lang", "offset"]).collect()
         made = {r.lang: (r.offset, Transducer(np.frombuffer(r.arcs, np.int64), np.frombuffer(r.targets, np.int32), np.frombuffer(r.weights, np.int32),
-                                              np.frombuffer(r.final, bool))) for r in machines.drop("terms").join(wanted, ["lang", "first"]).collect()}
+                                              np.frombuffer(r.final, bool))) for r in wanted}
         _recount(docs, made).write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -271,7 +309,8 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFra
     uses more than its language does, by their difference.
     """
     docs = docs.select(_text("lang"), _text("source"), _text("text"))
-    machines = build_transducers(stored(kept_terms(docs, min_docs), "kept_terms"))
+    terms = number_terms(kept_terms(docs, min_docs))
+    machines = build_transducers(terms)
     counts = count_terms(docs, machines)
     sizes = machines.groupBy("lang").agg(F.sum("size").alias("v"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -285,8 +324,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFra
     more = shares.join(common, ["lang", "ordinal"]).where("p > q").select("lang", "source", "ordinal", F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
     by = lambda tie: Window.partitionBy("lang", "source").orderBy(F.desc("value"), tie)
     best = more.withColumn("rank", F.row_number().over(by("ordinal"))).where(F.col("rank") <= top)
-    names = machines.select("lang", "offset", F.posexplode("terms").alias("at", "item")).select("lang", (F.col("offset") + F.col("at")).alias("ordinal"), "item")
-    named = best.join(names, ["lang", "ordinal"]).select("lang", "source", F.lit("term").alias("part"), "item", "value", "rank")
+    named = best.join(terms, ["lang", "ordinal"]).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank")
     ranked = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(by("tie")).alias("rank"))
     return ranked.unionByName(named)
 
