@@ -103,16 +103,25 @@ SELECT source, CAST(rank AS INTEGER) AS rank, code, out_qty FROM r WHERE rank <=
 """
 
 
-def approx_heavy_codes(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The dealer codes with the most movements across all dealers.
+def heavy_codes(movements: DataFrame, share: float = 0.01, at_least: int = 20) -> DataFrame:
+    """Every dealer code with ``share`` or more of all movements, and the next ones up to ``at_least`` rows.
 
     Counts come from one scan with map-side partial counts per code, so the
     shuffle carries one row per code and task; they are exact, which is within
-    any error a frequency sketch would be allowed.
+    any error a frequency sketch would be allowed. At most ``1 / share`` codes
+    can reach the share, so the result is small however many there are.
     """
-    mov = unique_movements(read_table(spark, data_dir, "movements")).where(F.col("code").isNotNull())
-    counts = mov.groupBy("source", "code").agg(F.count(F.lit(1)).alias("est_count"))
-    return counts.orderBy(F.col("est_count").desc(), "source", "code").limit(n)
+    counts = unique_movements(movements.select("movement_id", "source", "source_code")).groupBy("source", "code").agg(F.count(F.lit(1)).alias("est_count"))
+    everything = counts.agg(F.sum("est_count")).scalar()
+    most = counts.where(F.col("code").isNotNull()).orderBy(F.desc("est_count"), "source", "code").limit(max(at_least, int(1 / share) + 1))
+    place = F.row_number().over(Window.orderBy(F.desc("est_count"), "source", "code"))  # over at most 1 / share rows
+    heavy = (F.col("_place") <= at_least) | (F.col("est_count") / everything >= share)
+    return most.withColumn("_place", place).where(heavy).select("source", "code", "est_count")
+
+
+def approx_heavy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dealer codes with the most movements across all dealers."""
+    return heavy_codes(read_table(spark, data_dir, "movements"))
 
 
 def sessions(mov: DataFrame, keys: list[str], gap_days: int = 7) -> DataFrame:
