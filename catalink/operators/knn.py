@@ -21,6 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,6 +171,26 @@ def tile_partitions(spark) -> int:
     return max(configured, 2 * default_parallelism(spark))
 
 
+def scan_candidates(items: DataFrame, queries: pa.Table, k: int, width: int = 768, rows_at_once: int = 2048) -> DataFrame:
+    """Best ``k`` items per query and slice of the scan, as ``(qid, iid, score)``, for a bounded table of queries.
+
+    The queries (``qid, grp, norm, vec``) travel to the items (``iid, grp,
+    vec``), which stay where they are read: only the candidates are shuffled.
+    """
+    scorer = _tile_scorer(k, "dense", width, False)
+    groups = {g: queries.filter(pc.equal(queries["grp"], g)) for g in queries["grp"].unique().to_pylist() if g is not None}
+
+    def score(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows_at_once):
+                part = pa.Table.from_batches([batch.slice(start, rows_at_once)])
+                part = part.append_column("norm", pa.array(np.sqrt((_dense(part, "dense", width) ** 2).sum(axis=1))))
+                for group in set(part["grp"].to_pylist()) & set(groups):
+                    yield from scorer(part.filter(pc.equal(part["grp"], group)), groups[group]).to_batches()
+
+    return items.select("iid", "grp", "vec").mapInArrow(score, CANDIDATE_SCHEMA)
+
+
 def top_k(candidates: DataFrame, k: int) -> DataFrame:
     """Final ``(qid, rank, iid, score)``: best ``k`` per query over all tiles."""
     w = Window.partitionBy("qid").orderBy(rank_key(F.col("score")).desc(), F.col("iid").asc())

@@ -18,7 +18,9 @@ partitions. One writer per table is assumed; removing old versions is left to
 the table's owner.
 
 A stored row with ``conflict`` set has no vector: it marks an id left out
-because differing rows tie on its newest ``seq``.
+because differing rows tie on its newest ``seq``. A row with neither vector nor
+``conflict`` marks a deleted id; it takes part in every merge, so an older
+record can't bring the id back.
 """
 
 from __future__ import annotations
@@ -74,16 +76,24 @@ def version_path(table: str, version: int) -> str:
     return f"{table}/v={version:08d}"
 
 
+def check_meta(spark: SparkSession, table: str, width: int, metric: str, encoder: str) -> bool:
+    """Whether ``table`` exists; it is an error if it holds another width, metric or encoder."""
+    meta_path = f"{table}/_meta"
+    jvm, p, fs = _fs(spark, meta_path)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(meta_path, "_SUCCESS")):
+        return False
+    row = spark.read.parquet(meta_path).first()
+    found = (row["width"], row["metric"], row["encoder"])
+    if found != (width, metric, encoder):
+        raise TableMismatch(f"{table} holds width={found[0]} metric={found[1]} encoder={found[2]}, "
+                            f"not width={width} metric={metric} encoder={encoder}")
+    return True
+
+
 def ensure_meta(spark: SparkSession, table: str, width: int, metric: str, encoder: str) -> None:
     """Record the table's width, metric and encoder, or check them if already recorded."""
     meta_path = f"{table}/_meta"
-    jvm, p, fs = _fs(spark, meta_path)
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(meta_path, "_SUCCESS")):
-        row = spark.read.parquet(meta_path).first()
-        found = (row["width"], row["metric"], row["encoder"])
-        if found != (width, metric, encoder):
-            raise TableMismatch(f"{table} holds width={found[0]} metric={found[1]} encoder={found[2]}, "
-                                f"not width={width} metric={metric} encoder={encoder}")
+    if check_meta(spark, table, width, metric, encoder):
         return
     spark.createDataFrame([(width, metric, encoder)], "width int, metric string, encoder string") \
         .coalesce(1).write.mode("errorifexists").parquet(meta_path)
@@ -158,10 +168,12 @@ def _stored_rows(spark: SparkSession, table: str, versions: list[int]) -> DataFr
     return parts[0] if len(parts) == 1 else newest_records(reduce(DataFrame.unionByName, parts))
 
 
-def upsert(spark: SparkSession, table: str, updates: DataFrame, *, width: int, metric: str, encoder: str) -> int:
+def upsert(spark: SparkSession, table: str, updates: DataFrame, *, width: int, metric: str, encoder: str,
+           deletes: DataFrame | None = None) -> int:
     """Apply ``updates`` to ``table`` as a new version and return its number.
 
-    The version holds the newest valid row of every id in ``updates``. A failed
+    ``deletes`` has (namespace, id, seq) of records to remove, unless they have
+    a higher ``seq`` by then. The version holds the newest valid row of every id in ``updates``. A failed
     or replayed write leaves an incomplete folder behind and the next write takes
     the next number, which is safe because applying the same updates again
     changes nothing.
@@ -177,6 +189,8 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, *, width: int, m
     valid, bad = split_updates(spark.read.parquet(staged_path), width)
     bad.write.mode("errorifexists").parquet(f"{out}/_quarantine")
     rows = valid.withColumn("conflict", F.lit(False))
+    if deletes is not None:
+        rows = rows.unionByName(deletes.select("namespace", "id", "seq", F.lit(False).alias("conflict")), allowMissingColumns=True)
     if not older or len(older) >= MAX_CHANGES:
         rows = rows.unionByName(_stored_rows(spark, table, older)) if older else rows
         _, marker, fs = _fs(spark, f"{out}/_whole")
@@ -203,10 +217,16 @@ def _current_rows(spark: SparkSession, table: str, version: int | None) -> DataF
 def read_records(spark: SparkSession, table: str, namespace: str | None = None,
                  version: int | None = None) -> DataFrame:
     """The current records of ``table`` (one namespace, or all), pruned by the namespace partition."""
-    records = _current_rows(spark, table, version).where(~F.col("conflict")).select(*RECORD_COLUMNS)
+    records = _current_rows(spark, table, version).where(~F.col("conflict") & F.col("embedding").isNotNull()).select(*RECORD_COLUMNS)
     return records if namespace is None else records.where(F.col("namespace") == namespace)
 
 
+def read_places(spark: SparkSession, table: str, namespace: str) -> DataFrame:
+    """(id, seq, metadata) of every id ever written in ``namespace``; without metadata where it has no current record."""
+    rows = _current_rows(spark, table, None).where(F.col("namespace") == namespace)
+    return rows.select("id", "seq", F.when(~F.col("conflict"), F.col("metadata")).alias("metadata"))
+
+
 def read_conflicts(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
     """Ids that ``table`` leaves out because differing rows tie on their newest ``seq``."""
     return _current_rows(spark, table, version).where("conflict").select("namespace", "id", "seq")
