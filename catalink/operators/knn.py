@@ -111,12 +111,15 @@ def tile_candidates(
     item_tile_rows: int = 4096,
     query_block_rows: int = 1024,
     min_tile_rows: int = 256,
+    few_groups: bool = True,
 ) -> DataFrame:
     """Best ``k`` items per (query, tile) as ``(qid, iid, score)``.
 
     ``queries`` has ``qid, grp, norm`` and the vector columns; ``items`` has
     ``iid, grp, norm`` and the vector columns (``idx, val`` for sparse,
     ``vec`` for dense). A query is scored against the items of its own group.
+    ``few_groups`` says that the number of groups is a small parameter, not
+    something that grows with the items.
     """
     spark = items.sparkSession
     cols = _vector_cols(kind)
@@ -136,9 +139,8 @@ def tile_candidates(
         ).cast("int").alias("n_tiles"),
         F.greatest(F.ceil(F.col("nq") / F.lit(query_block_rows)), F.lit(1)).cast("int").alias("n_blocks"),
     )
-    # One row per group: the number of groups is a parameter of the search
-    # (one for exact search, the number of cells for approximate search).
-    sizes = F.broadcast(sizes)
+    # One row per group; without a bound on the groups the planner measures the table before it broadcasts it.
+    sizes = F.broadcast(sizes) if few_groups else sizes
     it = (
         items.join(sizes, "grp")
         .withColumn("tile", F.pmod(F.xxhash64("iid"), F.col("n_tiles")).cast("int"))
