@@ -39,7 +39,7 @@ STATEMENT = (r"copyright\s*(\(c\)|©)?\s*(19yy\s*)?([<\[{][^<>\[\]{}]{1,60}[>\]}
 SENTENCE = ("(notices?|holders?|owners?|ownership|laws?|licen[sc]es?|interests?|statements?|permission|treaty|doctrines|resulting|and|or|of|on|in|if|are"
             r"|the\s+(software|library|program|work))\b")
 #: "(c)" alone names a holder only at the top of a text; further down it is a list item.
-COPYRIGHT_LINE = (r"(?m)^[\s/*#;.-]*(copyright:?[^\S\n]++(?=\S)(?!" + SENTENCE + r")|\(c\)\s*(copyright|[0-9]{4})|©|(?<=\A[^:;,]{0,120})\(c\)).*$")
+COPYRIGHT_LINE = (r"(?m)^[-\s/*#;.&&[^\n]]*+(copyright:?[^\S\n]++(?=\S)(?!" + SENTENCE + r")|\(c\)\s*(copyright|[0-9]{4})|©|(?<=\A[^:;,]{0,120})\(c\)).*$")
 #: Numbers of list items, wherever a line breaks; "version 2." and the like are no such numbers.
 LIST_NUMBER = r"\([a-z0-9]\)|[0-9](?<![a-z0-9.].)[0-9]?[.)](?=\s)(?<!\b(version|section|sections|license|gpl|v)\s[0-9]{1,2}[.)])"
 #: The party in whose name nobody may advertise.

@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+import time
 
 from catalink.llm import license_scan as ls
 
@@ -39,3 +40,11 @@ def test_list_items_are_no_copyright_lines_and_versions_no_list_numbers(spark):
              (4, "(c) Some One\nUnder version\n2. No more.")]
     found = ls.find_licenses(spark.createDataFrame(texts, "doc_id long, text string"), known)
     assert sorted((r.doc_id, r.license_match.license) for r in found.collect()) == [(1, "a"), (4, "b")]
+
+
+def test_very_long_runs_take_seconds(spark):
+    start = time.time()
+    texts = [piece * (300_000 // len(piece)) for piece in ("\n", " ", " \n", "* ", "/", "(c) ", "1. ", "copyright ", "\n\n(c)", "all rights ", "<", "neither the name of ")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert ls.find_licenses(table, ls.known_licenses(spark)).count() == 0
+    assert time.time() - start < 60
