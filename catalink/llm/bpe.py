@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
@@ -33,6 +34,10 @@ from .text import table
 
 #: Contractions, then letters, digits and other signs with the blank before them, then white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same words in texts of plain letters and signs only, for the faster standard module.
+PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ʯ"
+PLAIN_TEXT = re.compile(rf"[\x00-\x1b -@\[-`{{-~{PLAIN_LETTERS}]*+")
+PLAIN_WORDS = re.compile(rf" [{PLAIN_LETTERS}]++|[{PLAIN_LETTERS}]++|'(?:[stmd]|re|ve|ll)| ?[0-9]++| ?[^\s{PLAIN_LETTERS}0-9]++|\s+(?!\S)|\s+")
 #: Words whose ids a worker keeps.
 CACHED_WORDS = 400_000
 #: Letters of text whose new words are merged together.
@@ -59,8 +64,11 @@ class Codec:
         letters, vocab = byte_letters(), file["model"]["vocab"]
         self.special = {t["content"]: np.uint32(t["id"]).tobytes() for t in file.get("added_tokens", [])}
         self.ids = dict(self.special)
-        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in vocab.items() if token not in self.special}
-        self.bytes_of |= {t["id"]: t["content"].encode() for t in file.get("added_tokens", [])}
+        bytes_of = {i: bytes(letters[c] for c in token) for token, i in vocab.items() if token not in self.special}
+        bytes_of |= {t["id"]: t["content"].encode() for t in file.get("added_tokens", [])}
+        tokens = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]  # one after another, with their sizes and ends
+        self.token_bytes, self.sizes = np.frombuffer(b"".join(tokens), np.uint8), np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.ends = self.sizes.cumsum()
         self.first = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
         self.ranks = {vocab[a] << 32 | vocab[b]: rank << 32 for rank, (a, b) in enumerate(pairs)}
@@ -72,13 +80,16 @@ class Codec:
         self.words = regex.compile(WORDS)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
+    def find_words(self, text: str) -> list[str]:
+        return PLAIN_WORDS.findall(text) if PLAIN_TEXT.fullmatch(text) else self.words.findall(text)
+
     def split(self, text: str | None) -> list[str]:
         """The words and special tokens of a text. No word contains a special token's string."""
         if not text:
             return []
         if not any(s in text for s in self.special):
-            return self.words.findall(text)
-        return [w for piece in self.cut.split(text) for w in ([piece] if piece in self.special else self.words.findall(piece))]
+            return self.find_words(text)
+        return [w for piece in self.cut.split(text) for w in ([piece] if piece in self.special else self.find_words(piece))]
 
     def learn(self, words: Iterable[str]) -> None:
         """Put the ids of new words into ``ids``."""
@@ -194,7 +205,11 @@ class Codec:
                 letters += len(text or "")
 
     def decode(self, ids: bytes | None) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
+        tokens = np.frombuffer(ids or b"", "<u4")
+        sizes = self.sizes[tokens]
+        done = sizes.cumsum()  # bytes of the text up to each token's end
+        places = np.arange(sizes.sum()) + np.repeat(self.ends[tokens] - done, sizes)
+        return self.token_bytes[places].tobytes().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)

@@ -63,3 +63,14 @@ def test_invalid_bytes_decode_with_replacement():
     codec = bpe.codec(bpe.read_spec())
     half = np.array([codec.first[0xC3]], "<u4").tobytes()
     assert codec.decode(half) == "�"
+
+
+def test_plain_texts_have_the_same_words():
+    codec, rng = bpe.codec(bpe.read_spec()), random.Random(3)
+    signs = [" ", " ", "\n", "\t", "\x1b", "\x1c", "\x85", "'s", "'ll", "'", "é", "ß", "×", "ʯ", "a", "Bc", "12", "²", "½", "_", "-", "\x7f", "…", "漢", "\xa0"]
+    plain = 0
+    for _ in range(30_000):
+        text = "".join(rng.choices(signs[:8] + signs[8:] if rng.random() < 0.4 else [s for s in signs if bpe.PLAIN_TEXT.fullmatch(s)], k=rng.randrange(12)))
+        plain += bpe.PLAIN_TEXT.fullmatch(text) is not None
+        assert codec.find_words(text) == codec.words.findall(text), text
+    assert plain > 10_000
