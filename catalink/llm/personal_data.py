@@ -19,6 +19,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,18 +29,33 @@ from pyspark.sql import functions as F
 from .text import table
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
+#: A mail address is found from its "@", so this pattern holds what follows; runs of digits without
+#: the other three parts match too, so that none of them is read again, and are left out.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]+)?"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 CANDIDATE = re.compile(r"[0-9@]")
 #: Outside, then the first and the following words of each kind.
 LABELS = ["O", *(f"{p}-{k}" for k in KINDS for p in "BI")]
 #: Words whose scores are kept, and words scored at once.
 MOST_WORDS, AT_ONCE = 200_000, 200_000
+
+
+class Forms(dict):
+    """Stands letters and digits for their kind as ``shape`` sees them, and leaves other signs as they are."""
+
+    def __missing__(self, code: int) -> str:
+        sign = chr(code)
+        self[code] = "A" if "A" <= sign <= "Z" else "9" if "0" <= sign <= "9" else "a" if sign.isalpha() else sign
+        return self[code]
+
+
+FORMS = Forms()
 SPANS = "array<struct<kind:string,start:int,end:int,added:boolean>>"
 
 
@@ -57,12 +73,32 @@ def _valid(kind: str, found: str) -> bool:
     return 12 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Mail addresses from left to right: a name before an "@", then a host with a dot.
+
+    The name is looked for backwards, no further than the last match or "@", so
+    a long run of letters is read once and not once from each of its letters.
+    """
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(NAME))
+        host = PATTERNS["email"].match(text, at + 1) if start < at else None
+        if host:
+            yield start, host.end()
+        free = host.end() if host else at + 1
+        at = text.find("@", free)
+
+
+def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    return _addresses(text) if kind == "email" else (m.span() for m in PATTERNS[kind].finditer(text) if kind != "ip" or m[1])
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every pattern match that passes its check, by start and kind."""
     needs = {"email": "@" in text, "phone": "+" in text}
     digits = CANDIDATE.search(text) is not None
-    return sorted(((m.start(), m.end(), kind) for kind, p in PATTERNS.items() if needs.get(kind, digits)
-                   for m in p.finditer(text) if _valid(kind, m.group())), key=lambda s: (s[0], KINDS.index(s[2])))
+    return sorted(((a, b, kind) for kind in PATTERNS if needs.get(kind, digits)
+                   for a, b in _matches(kind, text) if _valid(kind, text[a:b])), key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def shape(word: str) -> str:
@@ -90,8 +126,11 @@ class Chain:
 
     def __init__(self, known: dict[str, int]):
         self.known = known
-        self.rows: dict[str, np.ndarray] = {}  # scores of words met so far
-        self.sums: dict[tuple, np.ndarray] = {}  # the same by what the model knows of a word, which many words share
+        self.plain = {f.split(":", 1)[1] for f in known if f.split(":", 1)[0] in ("w", "p", "q", "nw")}  # words known as such
+        self.forms: dict[tuple, int] = {}  # and by the forms of words
+        self.scored: list[np.ndarray] = []  # scores by what the model knows of a word, which many words share
+        self.sums: dict[tuple, int] = {}  # their places by what is known
+        self.rows: dict[str, int] = {}  # and by the words met so far
         self.emit = np.zeros((len(known), len(LABELS)))
         self.step = np.zeros((len(LABELS), len(LABELS)))
         self.barred = np.zeros_like(self.step)  # a word inside a span follows one of the same kind
@@ -102,22 +141,38 @@ class Chain:
     def scores(self, texts: list[list[str]]) -> np.ndarray:
         """The score of every label for every word; two rows of padding stand before each text and after the last."""
         words = [w for text in texts for w in ("", "", *text)] + ["", ""]
-        codes, distinct = pd.factorize(np.array(words, dtype=object))
         if len(self.rows) > MOST_WORDS:
             self.rows = {}
-        for w in distinct:
-            if w not in self.rows:
-                seen = tuple(tuple(self.known[f] for f in part if f in self.known) for part in parts(w))
-                if seen not in self.sums:
-                    self.sums[seen] = np.stack([self.emit[list(part)].sum(axis=0) if part else np.zeros(len(LABELS)) for part in seen])
-                self.rows[w] = self.sums[seen]
-        own, before, second, after = np.stack([self.rows[w] for w in distinct], axis=1)
-        out = own[codes]
-        out[1:] += before[codes[:-1]]
-        out[2:] += second[codes[:-2]]
-        out[:-1] += after[codes[1:]]
+        self.rows.update((w, self.place(w)) for w in set(words) - self.rows.keys())
+        places = np.fromiter(map(self.rows.__getitem__, words), int, len(words))
+        own, before, second, after = np.stack(self.scored, axis=1)
+        out = own[places]
+        out[1:] += before[places[:-1]]
+        out[2:] += second[places[:-2]]
+        out[:-1] += after[places[1:]]
         return out
 
+    def place(self, word: str) -> int:
+        """Where ``scored`` holds what a word adds to its own scores and to those of its neighbours.
+
+        That depends on the signs of the word by kind, and on its letters only
+        if the model knows them.
+        """
+        lower = word.lower()
+        plain = lower.strip(":=,.")[:12]
+        form = (word.translate(FORMS), plain if plain in self.plain else None, lower if "=" in word or ":" in word else None)
+        if form not in self.forms or len(word) > 40:
+            seen = tuple(tuple(self.known[f] for f in part if f in self.known) for part in parts(word))
+            if seen not in self.sums:
+                self.sums[seen] = len(self.scored)
+                self.scored.append(np.stack([self.emit[list(part)].sum(axis=0) if part else np.zeros(len(LABELS)) for part in seen]))
+            if len(word) > 40:
+                return self.sums[seen]
+            if len(self.forms) > MOST_WORDS:
+                self.forms = {}
+            self.forms[form] = self.sums[seen]
+        return self.forms[form]
+
     def open_words(self, scores: np.ndarray, padding: np.ndarray) -> np.ndarray:
         """Whether a word can be inside a span: only if some span over it can score as much as the same words outside."""
         begin, go_on = np.arange(1, len(LABELS), 2), np.arange(2, len(LABELS), 2)

@@ -2,6 +2,9 @@
 
 import hashlib
 import os
+import random
+import re
+import time
 from itertools import product
 
 import numpy as np
@@ -16,6 +19,32 @@ def test_patterns_and_checks():
     assert pd_.pattern_spans("x 4111 1111 1111 1111 y") == [(2, 21, "card")]
 
 
+def test_addresses_match_plain_patterns():
+    """The plain patterns begin anew at every character, which takes very long on long runs but says the same."""
+    plain = {"email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")}
+    rng = random.Random(8)
+    for _ in range(20_000):
+        text = "".join(rng.choices(["a", "b-", ".", "@", "1", "23", " ", "é", "a@b.c", "1.2.3", "_", "..", ".c"], k=rng.randrange(14)))
+        for kind, pattern in plain.items():
+            assert list(pd_._matches(kind, text)) == [m.span() for m in pattern.finditer(text)], text
+
+
+def test_very_long_runs_take_seconds():
+    start, chain = time.time(), pd_.train()
+    for text in ("7" * 1_000_000, "x" * 1_000_000 + " a@b", "x@" * 500_000, "1." * 500_000, "+1" + " " * 1_000_000, "é" * 1_000_000, "a.b" * 300_000 + "@"):
+        pd_.pattern_spans(text)
+        pd_.added_spans([text], chain)
+    assert time.time() - start < 60
+
+
+def test_word_scores_are_those_of_their_features():
+    chain = pd_.train()
+    words = [w for t, _ in pd_.training_rows(300, seed=6) for w in pd_.WORD.findall(t)] + ["Hello,", "x.", "A1-b2", "über", "ÜBER.", "x²", "Aé9", "a_b", "٣٤", "k=v", "at", "AT.", "dot"]
+    for word in words * 2:
+        plain = [sum((chain.emit[chain.known[f]] for f in part if f in chain.known), np.zeros(len(pd_.LABELS))) for part in pd_.parts(word)]
+        assert np.allclose(chain.scored[chain.place(word)], plain)
+
+
 def test_decoding_finds_the_best_of_all_paths():
     rng, chain = np.random.default_rng(0), pd_.Chain({})
     chain.step = rng.normal(size=chain.step.shape)
