@@ -2,12 +2,12 @@
 
 The strings that begin at neighbouring places mostly share their least 32-byte
 gram, the anchor. Places with one anchor form a run, about one for every 85
-bytes, and equal strings always lie in runs of equal anchors. An index is a
-sparse suffix array: one entry for every distinct run, in the order of the
-anchor's fingerprint, with how often the run occurs and one place of it.
+bytes, and equal strings always lie in runs of equal anchors. An index has
+one entry for every distinct run, with how often the run occurs and one place
+of it. Runs are grouped by fingerprint; no suffixes are put in order.
 
-Indexes form a logarithmic family. A new batch gets an array of its own, and
-arrays of equal size merge, so an entry is rewritten only when its array has
+Indexes form a logarithmic family. A new batch gets an index of its own, and
+indexes of equal size merge, so an entry is rewritten only when its index has
 doubled. A scan of the runs against the family finds runs that occur twice,
 whose strings all repeat. Where runs share only their anchor, as at the edges
 of copied passages, the single strings of one place each are compared.
