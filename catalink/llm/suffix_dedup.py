@@ -2,18 +2,22 @@
 
 The strings that begin at neighbouring places mostly share their least 32-byte
 gram, the anchor. Places with one anchor form a run, about one for every 85
-bytes, and equal strings always lie in runs of equal anchors. An index has
-one entry for every distinct run, with how often the run occurs and one place
-of it. Runs are grouped by fingerprint; no suffixes are put in order.
+bytes, and equal strings always lie in runs of equal anchors. Runs whose anchor
+occurs only once are dropped at the start. An index has one entry for every
+other distinct run, with how often the run occurs and one place of it. Runs are
+grouped by fingerprint; no suffixes are put in order.
 
 Indexes form a logarithmic family. A new batch gets an index of its own, and
 indexes of equal size merge, so an entry is rewritten only when its index has
 doubled. A scan of the runs against the family finds runs that occur twice,
 whose strings all repeat. Where runs share only their anchor, as at the edges
-of copied passages, the single strings of one place each are compared.
+of copied passages, the passage around one place of each run is sent to its
+anchor, and the strings in those passages are compared there. An anchor with
+very many different passages is not held in one task: its strings are counted
+one by one.
 
-Comparisons use 64-bit fingerprints of the bytes. Only fingerprints and places
-are shuffled; texts are read again at the end to be cut.
+Comparisons use 64-bit fingerprints of the bytes. Texts are shuffled
+compressed, once to read the passages and once to be cut.
 
 Defined cases: a null or empty text has no bytes and no match; a text in
 repeated rows counts as repeated, so all its rows are cut; ids must otherwise
@@ -28,8 +32,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from .text import stored, table
 
@@ -38,6 +44,8 @@ BASE = 0x9E3779B97F4A7C15 | 5  # odd, so that it has an inverse modulo 2^64
 WORD = (1 << 64) - 1
 PLACE = np.uint64((1 << 31) - 1)  # a Spark string has fewer bytes
 RUNS = "anchor long, digest long, doc_id long, first int, last int"
+#: Different passages of one anchor that one task compares in memory, about 270 bytes each.
+HELD = 10_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -135,43 +143,103 @@ class SuffixIndex:
         return arrays[0] if len(arrays) == 1 else self._merged(*arrays)
 
 
-def _edge_strings(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """(digest, place, string) for the single strings of runs, each read at one place of the run."""
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Texts as compressed UTF-8, which halves what a shuffle writes."""
+    press = zstandard.ZstdCompressor()
+    return texts.map(lambda t: press.compress((t or "").encode("utf-8", "replace")))
 
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text, runs in zip(batch["text"], batch["runs"]):
-                prints = Prints(text.encode("utf-8", "replace"))
-                first, last = (np.array([r[c] for r in runs]) for c in ("first", "last"))
-                n = last - first + 1
-                place = np.arange(n.sum()) - np.repeat(n.cumsum() - n, n)
-                start = np.repeat(first, n) + place
-                yield pd.DataFrame({"digest": np.repeat(np.array([r["digest"] for r in runs], np.int64), n), "place": place,
-                                    "string": prints.of(start, start + SPAN).view(np.int64)})
 
-    wanted = edges.groupBy(F.col("place.doc_id").alias("_id")).agg(F.collect_list(F.struct("digest", "place.first", "place.last")).alias("runs"))
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    return texts.join(wanted, texts["doc_id"] == wanted["_id"]).select("text", "runs").mapInPandas(strings, "digest long, place int, string long")
+def _passages(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The bytes of each run, read at one place of it; rows repeat where a document does."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        press = zstandard.ZstdDecompressor()
+        for batch in batches:
+            rows = [(r["anchor"], r["digest"], r["n"], r["kinds"], data[r["first"]:r["last"] + SPAN])
+                    for data, runs in zip(map(press.decompress, batch["text"]), batch["runs"]) for r in runs]
+            yield pd.DataFrame(rows, columns=["anchor", "digest", "n", "kinds", "passage"])
+
+    wanted = edges.groupBy(F.col("place.doc_id").alias("_id")).agg(
+        F.collect_list(F.struct("anchor", "digest", "n", "kinds", "place.first", "place.last")).alias("runs"))
+    texts = docs.where(F.octet_length("text") >= SPAN).select("doc_id", packed("text").alias("text"))
+    return texts.join(wanted, texts["doc_id"] == wanted["_id"]).select("text", "runs").mapInPandas(
+        read, "anchor long, digest long, n long, kinds long, passage binary")
+
+
+def strings_of(passages: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, place in its passage, fingerprint) of every string of SPAN bytes."""
+    size = passages.map(len).to_numpy(np.int64)
+    n = size - SPAN + 1
+    row = np.repeat(np.arange(len(n)), n)
+    place = np.arange(n.sum()) - np.repeat(n.cumsum() - n, n)
+    start = np.repeat(size.cumsum() - size, n) + place
+    return row, place, Prints(b"".join(passages)).of(start, start + SPAN).view(np.int64)
+
+
+def _shared_strings(rows: pd.DataFrame) -> pd.DataFrame:
+    """(anchor, digest, low, high): places within single runs whose strings other runs hold too, for all runs of some anchors."""
+    rows = rows.drop_duplicates(["anchor", "digest"])
+    row, place, string = strings_of(rows["passage"])
+    _, which, count = np.unique(string, return_inverse=True, return_counts=True)
+    hit = np.flatnonzero((count[which] > 1) & (rows["n"].to_numpy() == 1)[row])
+    new = np.flatnonzero((np.diff(hit, prepend=-2) > 1) | (np.diff(row[hit], prepend=-1) != 0))
+    ends = np.r_[new[1:], len(hit)][:len(new)] - 1
+    run = row[hit[new]]
+    return pd.DataFrame({"anchor": rows["anchor"].to_numpy()[run], "digest": rows["digest"].to_numpy()[run],
+                         "low": place[hit[new]], "high": place[hit[ends]]})
+
+
+def _compare_held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Passages come in order of their anchor; each anchor is compared once all of its passages are there."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch])
+        if len(rows):
+            still_open = rows["anchor"] == rows["anchor"].iloc[-1]
+            if not still_open.all():
+                yield _shared_strings(rows[~still_open])
+            held = rows[still_open]
+    if held is not None:
+        yield _shared_strings(held)
+
+
+def _single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch[at:at + 1000]
+            row, place, string = strings_of(part["passage"])
+            yield part[["anchor", "digest", "n"]].iloc[row].assign(low=place, string=string)
+
+
+def _edge_places(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """(anchor, digest, low, high): places within runs that occur once whose strings lie in another run of the same anchor."""
+    several = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    passages = stored(_passages(docs, known.join(several, "anchor")), "edge_passages")
+    few = passages.where(F.col("kinds") <= HELD).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        _compare_held, "anchor long, digest long, low int, high int")
+    strings = passages.where(F.col("kinds") > HELD).select("anchor", "digest", "n", "passage").mapInPandas(
+        _single_strings, "anchor long, digest long, n long, low int, string long")
+    # A run has a string only once, so a string repeats if two different runs hold it.
+    shared = strings.groupBy("anchor", "string").agg(F.min("digest").alias("_a"), F.max("digest").alias("_b")).where("_a < _b").select("anchor", "string")
+    many = strings.where("n = 1").join(shared, ["anchor", "string"]).select("anchor", "digest", "low", F.col("low").alias("high"))
+    return few.unionByName(many)
 
 
 def repeated_places(docs: DataFrame, batches: int = 2) -> DataFrame:
     """(doc_id, places): stretches (from, to) of places where a repeated string begins, for documents that have any."""
-    runs = stored(document_runs(docs), "text_runs")
+    every = document_runs(docs)
+    shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
+    runs = stored(every.join(shared, "anchor"), "text_runs")
     index = SuffixIndex()
     for k in range(batches):
         index.add(runs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
     known = index.scan()
-    several = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    edges = known.join(several, "anchor", "left_semi")
-    # Each distinct run has a string once, so a window over a string is as small as the variety around it.
-    strings = _edge_strings(docs, edges).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("string")))
-    partly = strings.where("_n > 1").groupBy("digest").agg(F.sort_array(F.collect_list("place")).alias("some"))
-    found = known.join(partly, "digest", "left").where((F.col("n") > 1) | F.col("some").isNotNull()).select(
-        "anchor", "digest", F.when(F.col("n") == 1, F.col("some")).alias("some"))
-    hits = runs.join(found, ["anchor", "digest"]).select("doc_id", F.when(F.col("some").isNull(), F.array(F.struct(
-        F.col("first").alias("from"), F.col("last").alias("to")))).otherwise(F.transform("some", lambda p: F.struct(
-            (F.col("first") + p).alias("from"), (F.col("first") + p).alias("to")))).alias("places"))
-    return hits.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    whole = known.where("n > 1").select("anchor", "digest", F.lit(0).alias("low"), (F.col("place.last") - F.col("place.first")).alias("high"))
+    found = whole.unionByName(_edge_places(docs, known))
+    hits = runs.join(found, ["anchor", "digest"]).select("doc_id", F.struct(
+        (F.col("first") + F.col("low")).alias("from"), (F.col("first") + F.col("high")).alias("to")).alias("place"))
+    return hits.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def cut_text(data: bytes, places: list | None) -> tuple[bytes, int, int]:
@@ -190,13 +258,14 @@ def cut_repeats(docs: DataFrame, batches: int = 2) -> DataFrame:
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        data = [(t or "").encode("utf-8", "replace") for t in texts]
+        press = zstandard.ZstdDecompressor()
+        data = [press.decompress(t) for t in texts]
         parts = [cut_text(d, p) for d, p in zip(data, places)]
         return pd.DataFrame({"n_bytes": [len(d) for d in data], "n_removed": [p[1] for p in parts],
                              "n_spans": [p[2] for p in parts], "kept": [p[0] for p in parts]})
 
     found = repeated_places(docs, batches).withColumnRenamed("doc_id", "_id")
-    joined = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("_id"), "left")
+    joined = docs.select("doc_id", packed("text").alias("text")).join(found, F.col("doc_id") == F.col("_id"), "left")
     return joined.select("doc_id", cut("text", "places").alias("c")).select("doc_id", "c.*")
 
 

@@ -31,7 +31,7 @@ def test_report_matches_all_strings(spark, root):
     assert sum(removed for _, _, removed, _, _ in want) > 0
 
 
-def test_edges_periods_and_odd_rows(spark):
+def test_edges_periods_and_odd_rows(spark, monkeypatch):
     rng = random.Random(4)
     text = lambda n: "".join(rng.choices("abcdefghijklmnop é", k=n))
     passage = text(700)
@@ -40,7 +40,8 @@ def test_edges_periods_and_odd_rows(spark):
              (106, text(500)), (107, passage[:250] + "é" + passage[:250]), (108, text(300))]
     rows += [rows[-1]]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, digest int")
-    for batches in (1, 3):
+    for batches, held in ((1, sd.HELD), (3, 5)):  # with 5, most anchors have their strings counted one by one
+        monkeypatch.setattr(sd, "HELD", held)
         got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in sd.cut_repeats(docs, batches).collect())
         assert got == plain(rows)
     assert sd.cut_repeats(docs.limit(0)).count() == 0
