@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import blank
+from .csv_ranges import read_records
 from .tables import MASTER_ITEMS, REQUIRED_MASTER_COLUMNS, require_columns
 
 CSV_OPTIONS = {
@@ -34,10 +35,17 @@ CP1252_HIGH = "€?‚ƒ„…†‡ˆ‰Š‹Œ?Ž??‘’“”•–—˜™
 LATIN1_HIGH = "".join(chr(c) for c in range(0x80, 0xA0))
 
 
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def read_catalog(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 encoding: str = "UTF-8") -> DataFrame:
+                 encoding: str = "UTF-8", in_ranges: bool = False) -> DataFrame:
     """Read a headed catalog CSV with a declared schema (all strings by default).
 
+    ``in_ranges`` lets many tasks share a large file, also if quoted fields
+    hold line breaks; it reads the file twice, and line order is not kept.
+
     ``encoding="windows-1252"`` reads the bytes as ISO-8859-1 and maps the
     0x80-0x9F range to the Windows-1252 characters, since Spark's reader does
     not accept that charset by name.
@@ -47,7 +55,12 @@ def read_catalog(spark: SparkSession, path: str, schema: T.StructType | None = N
         schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     cp1252 = encoding.lower().replace("_", "-") in ("windows-1252", "cp1252")
     opts = dict(CSV_OPTIONS, emptyValue=READ_EMPTY, encoding="ISO-8859-1" if cp1252 else encoding)
-    df = spark.read.options(**opts).schema(schema).csv(path)
+    if in_ranges:
+        parse = {k: opts[k] for k in ("quote", "escape", "nullValue", "emptyValue", "multiLine")}
+        records = read_records(spark, path, opts["encoding"])
+        df = records.select(F.from_csv("record", _ddl(schema), parse).alias("r")).select("r.*")
+    else:
+        df = spark.read.options(**opts).schema(schema).csv(path)
     df = df.select(*[
         F.when(F.col(f.name) == READ_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
