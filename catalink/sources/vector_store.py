@@ -25,6 +25,7 @@ record can't bring the id back.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from pyspark.sql import functions as F
 RECORD_COLUMNS = ["namespace", "id", "embedding", "metadata", "seq"]
 #: Versions that hold changes only before an upsert writes the whole table again.
 MAX_CHANGES = 20
+#: Each file tells which ids it can't hold, by a Bloom filter as large as its ids need.
+ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 class TableMismatch(ValueError):
@@ -196,7 +199,7 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, *, width: int, m
         _, marker, fs = _fs(spark, f"{out}/_whole")
         fs.create(marker).close()
     # Written last: the records' _SUCCESS marker is what completes the version.
-    newest_records(rows).write.mode("errorifexists").partitionBy("namespace").parquet(f"{out}/records")
+    newest_records(rows).write.mode("errorifexists").options(**ID_FILTERS).partitionBy("namespace").parquet(f"{out}/records")
     _remove(spark, staged_path)
     return version
 
@@ -221,6 +224,17 @@ def read_records(spark: SparkSession, table: str, namespace: str | None = None,
     return records if namespace is None else records.where(F.col("namespace") == namespace)
 
 
+def fetch_records(spark: SparkSession, table: str, namespace: str, ids: Iterable[str]) -> DataFrame:
+    """The current records of a short list of ids.
+
+    The ids are tested in the scan of every version, before versions merge.
+    A record's file follows from its id's hash, so most files can't hold any of
+    them, and their rows are skipped by the files' Bloom filters. For ids in a
+    table, join it with ``read_records`` instead.
+    """
+    return read_records(spark, table, namespace).where(F.col("id").isin(list(ids)))
+
+
 def read_places(spark: SparkSession, table: str, namespace: str) -> DataFrame:
     """(id, seq, metadata) of every id ever written in ``namespace``; without metadata where it has no current record."""
     rows = _current_rows(spark, table, None).where(F.col("namespace") == namespace)

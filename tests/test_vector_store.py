@@ -154,3 +154,39 @@ def test_vector_problem_matches_plain_rule(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "i int, embedding array<double>")
     got = {r.i: r.reason for r in df.select("i", vs.vector_problem(F.col("embedding"), 3).alias("reason")).collect()}
     assert got == {i: rule(v, 3) for i, v in enumerate(vectors)}
+
+
+def scanned_rows(df) -> int:
+    """Rows that the file scans of an executed query handed on."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    nodes, total = [plan], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            total += node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_fetch_reads_only_files_that_can_hold_the_ids(spark, tmp_path):
+    table = str(tmp_path / "t")
+    shape = "namespace string, id string, embedding array<float>, metadata struct<a:string>, seq long"
+    row = lambda i, seq: ("n", f"id{i}", [float(i), 1.0], (str(seq),), seq)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # one file for each of 8 partitions
+    vs.upsert(spark, table, spark.createDataFrame([row(i, 1) for i in range(4000)], shape), width=2, metric="cosine", encoder="e")
+    vs.upsert(spark, table, spark.createDataFrame([row(i, 2) for i in range(7, 4000, 2)], shape), width=2, metric="cosine", encoder="e")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    got = vs.fetch_records(spark, table, "n", ["id4", "id7", "id4001"])
+    assert {r.id: r.seq for r in got.collect()} == {"id4": 1, "id7": 2}
+    every = scanned_rows(vs.read_records(spark, table, "n"))
+    assert every >= 4000 + 1997
+    assert 0 < scanned_rows(got) < every / 2
+    assert scanned_rows(vs.fetch_records(spark, table, "n", ["id4001"])) < every / 4
