@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import blank, clean_text, first_size, key_text, last_size
+from ..session import stored
 from ..sources.tables import read_table
 from .mapping import current_listings
 from .reconcile import pair_scores, truth_pairs
@@ -82,8 +83,9 @@ def held_out(c_source: F.Column, c_code: F.Column, c_item: F.Column) -> F.Column
 
 def learn_matches(reviewed: DataFrame, party: DataFrame, master: DataFrame, seed: int = 11) -> DataFrame:
     labels = truth_pairs(reviewed).select(*PAIR, (F.col("verdict") == "same").cast("int").alias("label"))
-    data = pair_features(labels, party, master).withColumn(
-        "held_out", held_out(F.col("source"), F.col("source_code"), F.col("itemcode")))
+    # Written once: training runs hundreds of jobs, and each would carry the joins and all their partitions.
+    data = stored(pair_features(labels, party, master).withColumn(
+        "held_out", held_out(F.col("source"), F.col("source_code"), F.col("itemcode"))), "pair_features")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4, seed=seed,
                           stepSize=0.1)
