@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from catalink.operators import blocks
 from catalink.operators.knn import nearest, similar_pairs
@@ -60,3 +61,13 @@ def test_pairs_within_groups_over_many_blocks(spark):
     close = cosine(x, x) >= 0.8
     group = np.arange(200) % 10 % 3
     assert got == {(ids[a], ids[b]) for a in range(200) for b in range(a + 1, 200) if close[a, b] and group[a] == group[b]}
+
+
+def test_best_items_leave_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ITEM_ROWS", 10)
+    monkeypatch.setattr(blocks, "default_parallelism", lambda _: 1)
+    monkeypatch.setattr(blocks, "TASKS_PER_CORE", 1)
+    x = counts(320, 6)
+    queries, items = (frame(spark, [f"{n}{j}" for j in range(len(v))], v, name).withColumn("grp", F.lit("")) for n, v, name in (("q", x[:40], "qid"), ("i", x, "iid")))
+    found = blocks.best_matches(queries.coalesce(1), items.repartition(16), 3, WIDTH)
+    assert found.count() == 40 * 3
