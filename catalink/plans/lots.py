@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.time import MICROS_PER_DAY
 from ..operators.asof import MICROS_PER_SECOND, as_of_join
 from ..operators.neighbours import with_neighbour
+from ..session import stored
 from ..sources.tables import read_table
 from .movements import unique_movements
 from .receipts import KEY, with_taken_quantity
@@ -31,17 +32,19 @@ def stock_lots(movements: DataFrame, bucket_micros: int = MICROS_PER_DAY, bucket
     zero, size = F.lit(0).cast("long"), F.abs("quantity")
     events = moves.select(*KEY, "movement_id", "ts", F.unix_micros("ts").alias("t"), (F.col("quantity") < 0).alias("is_out"),
                           F.when(F.col("quantity") > 0, size).otherwise(zero).alias("ordered"), F.when(F.col("quantity") < 0, size).otherwise(zero).alias("received"))
-    placed = with_taken_quantity(events, ["t", "is_out", "movement_id"], bucket_micros)
+    # The operators read their inputs more than once, so each step is stored: otherwise all steps before it would run again.
+    placed = with_taken_quantity(stored(events, "lot_events"), ["t", "is_out", "movement_id"], bucket_micros)
+    placed = stored(placed.select(*KEY, "movement_id", "ts", "t", "is_out", "demand", "taken"), "lot_quantities")
     lots = placed.where("NOT is_out").select(*KEY, (-F.col("demand")).alias("end"), F.col("movement_id").alias("in_id"), F.col("ts").alias("in_ts"))
     # A movement that found no stock ends where an earlier one does, which is the one that counts.
     taken = placed.where("is_out AND taken > 0").groupBy(*KEY, (-F.col("taken")).alias("end")).agg(F.min(F.struct("t", "movement_id", "ts")).alias("m"))
-    outs = taken.select(*KEY, "end", F.col("m.movement_id").alias("out_id"), F.col("m.ts").alias("out_ts"))
+    outs = stored(taken.select(*KEY, "end", F.col("m.movement_id").alias("out_id"), F.col("m.ts").alias("out_ts")), "lot_exits")
 
-    cuts = lots.select(*KEY, "end").unionByName(outs.select(*KEY, "end")).distinct()
+    cuts = stored(lots.select(*KEY, "end").unionByName(outs.select(*KEY, "end")).distinct(), "lot_cuts")
     bucket = bucket_quantity / MICROS_PER_SECOND  # the operators below take times, so a unit of quantity stands for a microsecond
     parts = with_neighbour(cuts.withColumn("at", F.timestamp_micros("end")), KEY, "at", ["end"], "next", "from_", bucket)
-    parts = parts.select(*KEY, "end", (F.coalesce("from_end", zero) - F.col("end")).alias("quantity"))
-    came = as_of_join(parts, lots, KEY, "end", "end", ["in_id", "in_ts"], bucket)
+    parts = stored(parts.select(*KEY, "end", (F.coalesce("from_end", zero) - F.col("end")).alias("quantity")), "lot_parts")
+    came = stored(as_of_join(parts, lots, KEY, "end", "end", ["in_id", "in_ts"], bucket), "lot_origins")
     return as_of_join(came, outs, KEY, "end", "end", ["out_id", "out_ts"], bucket).select(*KEY, "in_id", "out_id", "in_ts", "out_ts", "quantity")
 
 
