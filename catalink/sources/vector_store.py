@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 RECORD_COLUMNS = ["namespace", "id", "embedding", "metadata", "seq"]
 #: Versions that hold changes only before an upsert writes the whole table again.
 MAX_CHANGES = 20
+#: Rows of one part of a merge, and the most parts: up to so many, Spark writes rows straight to their parts and sorts none before.
+PART_ROWS, MOST_PARTS = 5_000, 200
 #: Each file tells which ids it can't hold, by a Bloom filter as large as its ids need.
 ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
@@ -125,6 +127,10 @@ def newest_records(rows: DataFrame) -> DataFrame:
     it back, and merging batch by batch gives the same table as merging
     everything at once.
     """
+    # Ids meet in small parts before anything is merged. Merging where the rows are read would sort whole
+    # files of vectors there, which fill far more memory than disk.
+    parts = min(MOST_PARTS, -(-rows.count() // PART_ROWS))
+    rows = rows.repartition(*([parts] if parts > 1 else []), "namespace", "id")
     # One aggregation per id, exact and without hashing vectors: ``hi`` is the greatest
     # (seq, conflict, record) and ``lo`` the smallest record among rows of the highest seq.
     # The rows at the highest seq are all one record exactly when the two records agree,
