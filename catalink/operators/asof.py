@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType, TimestampType
 
+from ..session import dealt
+
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -31,12 +33,13 @@ def _micros(df: DataFrame, name: str) -> Column:
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str,
-               value_cols: list[str], bucket_seconds: int = 86_400) -> DataFrame:
+               value_cols: list[str], bucket_seconds: int = 86_400, n_rows: int = 0) -> DataFrame:
     """Every row of ``left`` plus ``value_cols`` of the latest ``right`` row of its key at or before its time.
 
     Times are timestamps or microseconds as longs. Right rows must be unique
     per (keys, right time). Values are null where no such row exists; rows
-    with a null key or time match nothing.
+    with a null key or time match nothing. ``n_rows`` is about how many rows
+    both sides have, if known, so that many are dealt out to more tasks.
     """
     width = F.lit(bucket_seconds * MICROS_PER_SECOND)
     lt, rt = _micros(left, left_time), _micros(right, right_time)
@@ -49,7 +52,7 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: st
     # Within a bucket: at equal times the right row sorts first, so it counts.
     upto = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    merged = lefts.unionByName(rights, allowMissingColumns=True)
+    merged = dealt(lefts.unionByName(rights, allowMissingColumns=True), n_rows, [*keys, "_b"])
     inside = merged.withColumn("_in", F.last("_v", ignorenulls=True).over(upto)).where(F.col("_kind") == 1)
 
     # Across buckets: the last right row of each bucket, carried forward over

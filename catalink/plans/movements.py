@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_DAY, month_from_index, month_index, utc_day, utc_month
 from ..operators.asof import as_of_join
+from ..session import dealt
 from ..sources.tables import read_table
 from .mapping import CURRENT_MAP_CTE
 from .orders import code_key, keyed_versions, resolvable_mapping, resolve_codes
@@ -275,7 +276,8 @@ def resolve_as_of_daily(movements: DataFrame, code_map: DataFrame) -> DataFrame:
         "movement_id", "source", code_key(F.col("source_code")).alias("_key"), "ts", "quantity",
         utc_day(F.col("ts")).alias("day"))
     # Copies of a movement are equal rows, so they share source, code and day.
-    unique = mov.repartition("source", "_key", "day").dropDuplicates(["source", "_key", "day", "movement_id"])
+    n_rows = movements.count()
+    unique = dealt(mov.repartition("source", "_key", "day"), n_rows, ["source", "_key", "day"]).dropDuplicates(["source", "_key", "day", "movement_id"])
     starts = versions.select("source", "_key", utc_day(F.timestamp_micros("_from")).alias("day"),
                              F.lit(True).alias("_edge")).dropDuplicates(["source", "_key", "day"])
     marked = unique.join(starts, ["source", "_key", "day"], "left")
@@ -283,14 +285,14 @@ def resolve_as_of_daily(movements: DataFrame, code_map: DataFrame) -> DataFrame:
         F.unix_date("day").cast("bigint") * F.lit(MICROS_PER_DAY))
     summed = marked.groupBy("source", "_key", "day", at.alias("_at")).agg(
         F.sum(_in(q)).alias("qty_in"), F.sum(_out(q)).alias("qty_out"))
-    resolved = as_of_join(summed, versions, ["source", "_key"], "_at", "_from", ["_master"])
-    return resolved.groupBy("source", F.col("_master").alias("master_code"), "day").agg(
+    resolved = as_of_join(summed, versions, ["source", "_key"], "_at", "_from", ["_master"], n_rows=n_rows)
+    return dealt(resolved, n_rows, ["source", "_master", "day"]).groupBy("source", F.col("_master").alias("master_code"), "day").agg(
         F.sum("qty_in").cast("bigint").alias("qty_in"), F.sum("qty_out").cast("bigint").alias("qty_out"))
 
 
 def trace_as_of(movements: DataFrame, code_map: DataFrame) -> DataFrame:
     daily = resolve_as_of_daily(movements, code_map).withColumn("delta", F.col("qty_in") - F.col("qty_out"))
-    return daily_running_stock(daily, ["source", "master_code"]).select(
+    return daily_running_stock(dealt(daily, movements.count(), ["source", "master_code"]), ["source", "master_code"]).select(
         "source", "master_code", "day", "qty_in", "qty_out", "stock")
 
 

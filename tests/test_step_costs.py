@@ -5,6 +5,7 @@ from datetime import datetime
 from catalink.plans.catalog import near_duplicates
 from catalink.plans.lots import stock_lots
 from catalink.plans.reconcile import crosswalk
+from catalink.session import dealt
 from catalink.sources import tables
 from catalink.sources import vector_store as vs
 
@@ -50,3 +51,10 @@ def test_vectors_are_merged_after_they_met(spark):
     merged = vs.newest_records(spark.createDataFrame(values, "namespace string, id string, embedding array<float>, metadata string, seq long, conflict boolean"))
     assert "Aggregate" not in plan(merged).split("Exchange")[-1]
     assert {(r.id, r.seq) for r in merged.collect()} == {(f"i{j}", j + 4) for j in range(4)}
+
+
+def test_large_tables_go_to_more_tasks(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = spark.range(100)
+    assert dealt(ids, 10 * parts + 11, ["id"], 10).rdd.getNumPartitions() == parts + 2
+    assert dealt(ids, 10 * parts, ["id"], 10) is ids
