@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 #: Vectors of a group; their counts of one feature fill 16 bytes, which are read as one number.
 GROUP = 16
-#: The rarest features that order the vectors, and the groups that set a query's first bound.
-ORDER_BY, SEEDS = 6, 16
+#: The rarest features that order the vectors, and the groups that are scored first where more than a few are in question.
+ORDER_BY, SEEDS, FEW = 6, 16, 64
 #: A share of 1 as a whole number, and the most features of a query for which sums of shares fit 16 bits.
 SHARE, MOST_FEATURES = 1_024, 63
 #: Groups scored at once.
@@ -28,7 +28,7 @@ GROUPS_AT_ONCE = 1_024
 
 @dataclass
 class Counts:
-    """Sparse vectors whose values are whole numbers of one byte; those of row ``i`` lie between its offset and the next."""
+    """Sparse vectors whose values are whole numbers; those of row ``i`` lie between its offset and the next."""
 
     ids: pa.Array
     norm: np.ndarray
@@ -43,7 +43,7 @@ class Counts:
         table = table.take(pc.sort_indices(table[id_column]))
         column = table.column("vec" if "vec" in table.column_names else "val").combine_chunks()
         val = column.flatten().to_numpy(zero_copy_only=False)
-        if len(val) and not (val.min() >= 0 and val.max() < 256 and np.array_equal(val, np.floor(val))):
+        if len(val) and not (val.min() >= 0 and val.max() < 2 ** 31 and np.array_equal(val, np.floor(val))):
             return None
         if "vec" in table.column_names:
             rows, idx = np.nonzero(val.reshape(table.num_rows, -1))
@@ -51,7 +51,8 @@ class Counts:
         else:
             idx, offsets = table.column("idx").combine_chunks().flatten().to_numpy(), column.offsets.to_numpy()
             offsets = offsets - offsets[0]
-        return cls(table[id_column].combine_chunks(), table["norm"].to_numpy(), offsets.astype(np.int64), idx.astype(np.int32), val.astype(np.uint8))
+        return cls(table[id_column].combine_chunks(), table["norm"].to_numpy(), offsets.astype(np.int64), idx.astype(np.int32),
+                   val.astype(np.uint8 if val.max(initial=0) < 256 else np.int32))
 
     @classmethod
     def joined(cls, parts: list[Counts]) -> Counts:
@@ -59,6 +60,19 @@ class Counts:
         return cls(pa.concat_arrays([part.ids for part in parts]), *(np.concatenate(arrays) for arrays in (
             [part.norm for part in parts], [[0], np.cumsum(sizes)], [part.idx for part in parts], [part.val for part in parts])))
 
+    def of_bytes(self) -> np.ndarray | None:
+        """Which vectors have no value above one byte; null if that holds for all."""
+        if self.val.dtype == np.uint8:
+            return None
+        fits = np.ones(len(self), dtype=bool)
+        fits[np.repeat(np.arange(len(self)), np.diff(self.offsets))[self.val > 255]] = False
+        return fits
+
+    def where(self, rows: np.ndarray) -> Counts:
+        sizes = np.diff(self.offsets)
+        values = np.repeat(rows, sizes)
+        return Counts(self.ids.filter(pa.array(rows)), self.norm[rows], np.concatenate([[0], np.cumsum(sizes[rows])]), self.idx[values], self.val[values])
+
     def in_order(self, width: int) -> np.ndarray:
         """The rows in the order of their rarest features, so that those of similar texts follow each other."""
         n, sizes = len(self), np.diff(self.offsets)
@@ -75,7 +89,7 @@ class Counts:
 
 
 class Groups:
-    """Items in groups, with their counts by group and feature and the greatest shares of each group."""
+    """Items in groups, whose values fit one byte, with their counts by group and feature and the greatest shares of each group."""
 
     def __init__(self, items: Counts, width: int):
         n, self.width = len(items), width
@@ -94,6 +108,8 @@ class Groups:
         np.maximum.at(shares, cell, np.ceil(items.val / items.norm[rows] * SHARE).astype(np.uint16))
         self.shares = list(shares.reshape(width, self.count))
         self.ids, self.norm = items.ids.take(pa.array(order)), items.norm[order]
+        self.lengths = np.zeros((self.count, GROUP), dtype=np.float32)
+        self.lengths.ravel()[:n] = self.norm
         by_id = pc.sort_indices(self.ids).to_numpy()
         self.id_rank = np.empty(n, dtype=np.int64)
         self.id_rank[by_id] = np.arange(n)
@@ -113,24 +129,31 @@ class Groups:
             np.add(total, self.shares[feature], total)
         return total
 
-    def _scores(self, groups: np.ndarray, idx: np.ndarray, val: np.ndarray, norm: float) -> tuple[np.ndarray, np.ndarray]:
-        """Places and exact cosines of the items of some groups."""
+    def _open(self, bounds: np.ndarray, least: float, norm: float) -> np.ndarray:
+        """The groups that may hold an item of at least this cosine."""
+        reach = least * SHARE * norm
+        return np.flatnonzero(bounds >= int(reach)) if reach > 0 else np.arange(self.count)
+
+    def _scores(self, groups: np.ndarray, idx: np.ndarray, val: np.ndarray, norm: float, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Places and exact cosines of the items of some groups that score at least ``least``."""
         short = norm * self.longest < 256  # no product is longer than both vectors, so that sums stay within their bytes
         exact = np.float32 if norm * self.longest < 2 ** 24 else np.float64
         idx = np.repeat(idx, val) if short else idx
-        dots = []
+        # Single precision is off by far less than the slack that ``least`` has.
+        needed = np.float32(max(least, 0.0) * norm)
+        found = []
         for at in range(0, len(groups), GROUPS_AT_ONCE):
             some = groups[at:at + GROUPS_AT_ONCE]
             counts = self.counts.take(idx[:, None] * self.count + some[None, :])
             if short:
-                dots.append(np.add.reduce(counts.view(np.uint64), axis=0).view(np.uint8))
+                dot = np.add.reduce(counts.view(np.uint64), axis=0).view(np.uint8)
             else:
-                dots.append(val.astype(exact) @ counts.view(np.uint8).astype(exact))
-        places = (groups[:, None] * GROUP + np.arange(GROUP)).ravel()
-        dot = np.concatenate(dots).astype(np.float64)
-        if places.max() >= self.n:  # the last group may not be full
-            inside = places < self.n
-            places, dot = places[inside], dot[inside]
+                dot = val.astype(exact) @ counts.view(np.uint8).astype(exact)
+            near = np.flatnonzero(dot >= (self.lengths[some] * needed).ravel())
+            found.append((some[near // GROUP] * GROUP + near % GROUP, dot[near].astype(np.float64)))
+        places, dot = (np.concatenate(parts) for parts in zip(*found))
+        if len(places) and places.max() >= self.n:  # the last group may not be full
+            places, dot = places[places < self.n], dot[places < self.n]
         lengths = norm * self.norm[places]
         return places, np.divide(dot, lengths, out=np.zeros(len(dot)), where=lengths > 0)
 
@@ -150,18 +173,16 @@ class Groups:
                 scores = np.zeros(len(places))
             else:
                 bounds = self._bounds(idx, val)
-                if least == -np.inf and self.count > SEEDS:
-                    seeds = np.argpartition(bounds, self.count - SEEDS)[self.count - SEEDS:]
-                    scores = self._scores(seeds, idx, val, norm)[1]
+                groups = self._open(bounds, least - slack, norm)
+                if len(groups) > FEW:  # the groups that promise most raise the bar for the others
+                    seeds = groups[np.argpartition(bounds[groups], len(groups) - SEEDS)[len(groups) - SEEDS:]]
+                    scores = self._scores(seeds, idx, val, norm, least - slack)[1]
                     if len(scores) >= spare:
-                        least = np.partition(scores, len(scores) - spare)[len(scores) - spare]
-                reach = (least - slack) * SHARE * norm
-                groups = np.flatnonzero(bounds >= int(reach)) if reach > 0 else np.arange(self.count)
+                        least = max(least, np.partition(scores, len(scores) - spare)[len(scores) - spare])
+                        groups = self._open(bounds, least - slack, norm)
                 if not len(groups):
                     continue
-                places, scores = self._scores(groups, idx, val, norm)
-                near = np.flatnonzero(scores >= least - slack)
-                places, scores = places[near], scores[near]
+                places, scores = self._scores(groups, idx, val, norm, least - slack)
             if exclude_self and own[row] >= 0:
                 other = places != own[row]
                 places, scores = places[other], scores[other]

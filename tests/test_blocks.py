@@ -1,10 +1,12 @@
 """Block-wise exact search against brute force, on invented counts wide enough for the bound."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from catalink.operators import blocks
+from catalink.operators.groups import Counts
 from catalink.operators.knn import nearest, similar_pairs
 
 WIDTH = 2 * blocks.DIRECTIONS
@@ -71,3 +73,43 @@ def test_best_items_leave_few_tasks(spark, monkeypatch):
     queries, items = (frame(spark, [f"{n}{j}" for j in range(len(v))], v, name).withColumn("grp", F.lit("")) for n, v, name in (("q", x[:40], "qid"), ("i", x, "iid")))
     found = blocks.best_matches(queries.coalesce(1), items.repartition(16), 3, WIDTH)
     assert found.count() == 40 * 3
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_first_bounds_and_long_texts_lose_no_match(spark, monkeypatch, exclude_self):
+    monkeypatch.setattr(blocks, "QUERY_ROWS", 40)
+    monkeypatch.setattr(blocks, "ITEM_ROWS", 50)
+    monkeypatch.setattr(blocks, "GROUPED_ROWS", 60)
+    x, ids = counts(300, 3), [f"i{j:03d}" for j in range(300)]
+    x[[20, 130], 7] = 300, 2_000  # counts that don't fit one byte
+    q, asked = (x, ids) if exclude_self else (np.vstack([counts(90, 4), x[130]]), [f"q{j:02d}" for j in range(91)])
+    queries = frame(spark, asked, q, "qid").withColumn("grp", F.lit("a"))
+    tiles = blocks.packed(frame(spark, ids, x, "iid").withColumn("grp", F.lit("a")), 50, "items")
+    bounded = blocks.with_first_bounds(blocks.packed(queries, 40, "queries"), tiles, 300, 5, WIDTH, exclude_self)
+    keys = np.floor(cosine(q, x) * 1e6 + 0.5)
+    if exclude_self:
+        np.fill_diagonal(keys, -1)
+    sampled = [name for tile in tiles.collect() for name in pa.ipc.open_stream(tile.data).read_all()["iid"].to_pylist()[::5]]
+    columns = [int(name[1:]) for name in sampled if name not in ("i020", "i130")]
+    fifth = dict(zip(asked, np.sort(keys[:, columns], axis=1)[:, -5] / 1e6))
+    bounds = {}
+    for block in bounded.collect():
+        names = sorted(pa.ipc.open_stream(block.data).read_all()["qid"].to_pylist())
+        bounds |= dict(zip(names, blocks.first_bounds(block.data)))
+    assert bounds.keys() == fifth.keys()
+    assert all(abs(bounds[name] - fifth[name]) < 2e-6 for name in asked)
+    got = {}
+    for r in sorted(nearest(queries.drop("grp"), frame(spark, ids, x, "iid"), 5, width=WIDTH, exclude_self=exclude_self).collect(), key=lambda r: r.rank):
+        got.setdefault(r.qid, []).append(r.iid)
+    for row, name in enumerate(asked):
+        assert got[name] == [ids[j] for j in np.argsort(-keys[row], kind="stable")[:5]], name
+
+
+def test_one_long_text_leaves_the_others_of_its_block_in_groups():
+    table = pa.table({"iid": ["a", "b", "c"], "norm": [1.0, 300.0, 2.0], "idx": pa.array([[1], [2], [3]], pa.list_(pa.int32())),
+                      "val": [[1.0], [300.0], [2.0]]})
+    data = blocks.as_bytes(table)
+    groups, others = blocks.in_groups([data], WIDTH)
+    assert [g.ids.to_pylist() for g in groups] == [["a", "c"]]
+    assert [pa.ipc.open_stream(other).read_all()["iid"].to_pylist() for other in others] == [["b"]]
+    assert Counts.read(blocks.as_bytes(table.rename_columns({"iid": "qid"})), "qid").val.tolist() == [1, 300, 2]
