@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from catalink.plans import reconcile
 from catalink.plans.catalog import near_duplicates
 from catalink.plans.lots import stock_lots
 from catalink.plans.reconcile import crosswalk
@@ -58,3 +59,14 @@ def test_large_tables_go_to_more_tasks(spark):
     ids = spark.range(100)
     assert dealt(ids, 10 * parts + 11, ["id"], 10).rdd.getNumPartitions() == parts + 2
     assert dealt(ids, 10 * parts, ["id"], 10) is ids
+
+
+def test_evaluation_searches_only_codes_with_a_true_pair(spark, monkeypatch):
+    party = rows(spark, tables.PARTY_ITEMS, [dict(source="d", source_code=f"c{j}", itemdesc="ACME COLA 1L", listed_at=THEN) for j in range(4)])
+    verdicts = [("c1", "m0", "same"), ("c2", "m0", "different"), ("c3", "gone", "same")]
+    reviewed = rows(spark, tables.REVIEWED_PAIRS, [dict(source="d", source_code=c, itemcode=m, verdict=v, reviewed_at=THEN) for c, m, v in verdicts])
+    asked, search = [], reconcile.strategy_search
+    monkeypatch.setattr(reconcile, "strategy_search", lambda q, *a, **b: asked.extend(r[0] for r in q.collect()) or search(q, *a, **b))
+    found = {r.strategy: (r.n_pairs, r.recall_at_5, r.mrr) for r in reconcile.evaluate(reviewed, party, master(spark)).collect()}
+    assert asked == ['{"source":"d","source_code":"c1"}']
+    assert found == {"desc": (1, 1.0, 1.0), "full": (1, 1.0, 1.0)}
