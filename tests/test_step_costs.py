@@ -70,3 +70,12 @@ def test_evaluation_searches_only_codes_with_a_true_pair(spark, monkeypatch):
     found = {r.strategy: (r.n_pairs, r.recall_at_5, r.mrr) for r in reconcile.evaluate(reviewed, party, master(spark)).collect()}
     assert asked == ['{"source":"d","source_code":"c1"}']
     assert found == {"desc": (1, 1.0, 1.0), "full": (1, 1.0, 1.0)}
+
+
+def test_feed_is_collapsed_once_for_clusters(spark, monkeypatch):
+    feed = rows(spark, tables.FEED_SIGHTINGS, [dict(itemcode=c, itemdesc="ACME COLA", packsize="1L", period=202401) for c in ("a", "b")])
+    monkeypatch.setattr(reconcile, "read_table", lambda *_: feed)
+    seen = []
+    monkeypatch.setattr(reconcile, "duplicate_clusters", lambda items, threshold: seen.append(items) or items)
+    reconcile.cluster_duplicates(spark, "unused")
+    assert "Exchange" not in plan(seen[0]) and seen[0].count() == 2
